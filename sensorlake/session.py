@@ -48,3 +48,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for it")
     spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's intermediate tables, under the shared checkpoint folder.
+
+    On a local session with no checkpoint folder configured, a new temporary folder is
+    taken and recorded as the checkpoint folder; clusters must configure a shared one.
+    """
+    import tempfile
+    import uuid
+
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for it")
+        base = tempfile.mkdtemp(prefix="sensorlake-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    return f"{base.rstrip('/')}/sensorlake/{name}-{uuid.uuid4().hex[:12]}"
