@@ -13,6 +13,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake import config
 from sensorlake.functions import paths
@@ -44,7 +45,7 @@ def yaml_text_to_json(text: str | None) -> str | None:
     return json.dumps(_as_text_tree(doc))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def yaml_to_json(content: pd.Series) -> pd.Series:
     return content.map(yaml_text_to_json)
 
