@@ -2,7 +2,8 @@
 
 A pose maps child coordinates to parent ones: p = R(q) c + t. Composition and inverse
 are plain expressions, so they work on columns and on lambda variables inside
-`aggregate` alike.
+`aggregate` alike. Their arguments should be column references or lambda variables:
+every output field reads each input field, so passing a large expression copies it.
 """
 
 from __future__ import annotations
@@ -80,5 +81,10 @@ def canonical_sign(p: Column) -> Column:
 
 
 def fold_chain(edges: Column) -> Column:
-    """Compose an array of edges listed from a frame upward: E_k o ... o E_1."""
-    return F.aggregate(edges, identity(), lambda acc, e: compose(normalized(e), acc))
+    """Compose an array of edges listed from a frame upward: E_k o ... o E_1.
+
+    Quaternions are normalised first, so the fold body only ever reads lambda variables
+    (composing larger expressions would copy them into every output field).
+    """
+    unit = F.transform(edges, normalized)
+    return F.aggregate(unit, identity(), lambda acc, e: compose(e, acc))

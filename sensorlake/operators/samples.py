@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake import config
+from sensorlake.functions import paths
 from sensorlake.operators import catalog as cat
 
 
@@ -145,7 +146,8 @@ def labelling_datasets(sequences: DataFrame, label_registry: DataFrame, log_file
            .select("dataset", F.size("_k").cast("int").alias("n_sequences"),
                    F.transform("_k", lambda e: e["name"]).alias("sequences"),
                    F.col("_k")[0]["split"].alias("first_split")))
-    listed = log_files.select(F.col("path").alias("_p")).distinct().withColumn("_found", F.lit(True))
+    listed = (log_files.filter(paths.is_log_path("path")).select(F.col("path").alias("_p")).distinct()
+              .withColumn("_found", F.lit(True)))
     per = per.join(listed, F.concat(F.lit(recordings_root), F.col("first_split")) == F.col("_p"), "left")
     return (reg.join(per, "dataset")
             .select("dataset", "status", "task_type", "n_sequences", "sequences", "first_split",

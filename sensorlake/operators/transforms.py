@@ -18,14 +18,20 @@ EDGE_STRUCT = ("struct<pos:int,parent_frame:string,child_frame:string,x:double,y
                "z:double,qx:double,qy:double,qz:double,qw:double,n_listed:int>")
 
 
-def parent_chain(tree: Column, frame: Column) -> Column:
+def parent_map(tree: Column) -> Column:
+    """Child frame -> its winning edge (children are unique after last-wins)."""
+    named = F.filter(tree, lambda e: e["child_frame"].isNotNull())
+    return F.map_from_entries(F.transform(named, lambda e: F.struct(e["child_frame"].alias("k"), e.alias("v"))))
+
+
+def parent_chain(parents: Column, n_edges: Column, frame: Column) -> Column:
     """Walk parent links from `frame`: visited frames, edges taken, and whether it loops."""
     init = F.struct(frame.alias("cur"), F.array(frame).alias("frames"),
                     F.array().cast(f"array<{EDGE_STRUCT}>").alias("edges"),
                     F.lit(False).alias("cycle"), F.lit(False).alias("done"))
 
     def step(acc, _i):
-        e = F.get(F.filter(tree, lambda x: x["child_frame"] == acc["cur"]), 0)
+        e = F.try_element_at(parents, acc["cur"])
         loops = F.array_contains(acc["frames"], e["parent_frame"])
         return (F.when(acc["done"], acc)
                 .when(e.isNull(), acc.withField("done", F.lit(True)))
@@ -35,46 +41,52 @@ def parent_chain(tree: Column, frame: Column) -> Column:
                                     F.concat(acc["edges"], F.array(e)).alias("edges"),
                                     F.lit(False).alias("cycle"), F.lit(False).alias("done"))))
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(tree)), init, step)
+    return F.aggregate(F.sequence(F.lit(0), n_edges), init, step)
 
 
 def _zero(e: Column) -> Column:
     return (e["qx"] == 0) & (e["qy"] == 0) & (e["qz"] == 0) & (e["qw"] == 0)
 
 
+def frame_names(tree: Column) -> Column:
+    return F.array_distinct(F.concat(F.transform(tree, lambda e: e["parent_frame"]),
+                                     F.transform(tree, lambda e: e["child_frame"])))
+
+
 def resolve_pairs(pairs: DataFrame) -> DataFrame:
-    """Resolve (tree, source_frame, target_frame) rows into a status and a transform.
+    """Resolve (tree, source_frame, target_frame) rows into a status and a transform (`_r`).
 
     `tree` is the sequence's winning edges. The result maps source coordinates into the
     target frame: inverse(A_target) o A_source, with A_f from f up to the deepest common
     ancestor.
     """
-    names = F.array_distinct(F.concat(F.transform("tree", lambda e: e["parent_frame"]),
-                                      F.transform("tree", lambda e: e["child_frame"])))
-    s = pairs.select("*", names.alias("_names"),
-                     parent_chain(F.col("tree"), F.col("source_frame")).alias("_cs"),
-                     parent_chain(F.col("tree"), F.col("target_frame")).alias("_ct"))
+    keep = [c for c in pairs.columns]
+    s = pairs.select("*", parent_map(F.col("tree")).alias("_pm"), frame_names(F.col("tree")).alias("_names"))
+    n = F.size("tree")
+    s = s.select(*keep, "_names",
+                 parent_chain(F.col("_pm"), n, F.col("source_frame")).alias("_cs"),
+                 parent_chain(F.col("_pm"), n, F.col("target_frame")).alias("_ct"))
     common = F.get(F.filter("_cs.frames", lambda f: F.array_contains(F.col("_ct.frames"), f)), 0)
-    s = s.withColumn("_c", common)
+    s = s.select("*", common.alias("_c"))
     up_s = F.slice("_cs.edges", 1, F.coalesce(F.array_position("_cs.frames", F.col("_c")) - 1, F.lit(0)).cast("int"))
     up_t = F.slice("_ct.edges", 1, F.coalesce(F.array_position("_ct.frames", F.col("_c")) - 1, F.lit(0)).cast("int"))
-    needed = F.when(F.col("_c").isNotNull(), F.concat(up_s, up_t)).otherwise(
+    s = s.select("*", up_s.alias("_up_s"), up_t.alias("_up_t"))
+    needed = F.when(F.col("_c").isNotNull(), F.concat("_up_s", "_up_t")).otherwise(
         F.concat("_cs.edges", "_ct.edges"))
-    s = s.withColumn("_up_s", up_s).withColumn("_up_t", up_t).withColumn("_needed", needed)
     same = F.col("source_frame") == F.col("target_frame")
     status = (F.when(same, "ok")
               .when(~F.array_contains("_names", F.col("target_frame")), "unknown_frame")
               .when(F.col("_cs.cycle") | F.col("_ct.cycle"), "cycle")
-              .when(F.exists("_needed", _zero), "bad_quaternion")
+              .when(F.exists(needed, _zero), "bad_quaternion")
               .when(F.col("_c").isNull(), "disconnected")
               .otherwise("ok"))
-    s = s.withColumn("status", status)
-    s = s.withColumn("_a_s", F.when(F.col("status") == "ok", geo.fold_chain(F.col("_up_s"))))
-    s = s.withColumn("_a_t", F.when(F.col("status") == "ok", geo.fold_chain(F.col("_up_t"))))
-    s = s.withColumn("_inv_t", geo.inverse(F.col("_a_t")))
-    s = s.withColumn("_r", F.when(F.col("status") == "ok",
-                                  geo.canonical_sign(geo.compose(F.col("_inv_t"), F.col("_a_s")))))
-    return s.drop("_names", "_cs", "_ct", "_c", "_up_s", "_up_t", "_needed", "_a_s", "_a_t", "_inv_t")
+    s = s.select(*keep, "_up_s", "_up_t", status.alias("status"))
+    ok = F.col("status") == "ok"
+    s = s.select(*keep, "status", F.when(ok, geo.fold_chain(F.col("_up_s"))).alias("_a_s"),
+                 F.when(ok, geo.fold_chain(F.col("_up_t"))).alias("_a_t"))
+    s = s.select(*keep, "status", "_a_s", geo.inverse(F.col("_a_t")).alias("_inv_t"))
+    s = s.select(*keep, "status", geo.compose(F.col("_inv_t"), F.col("_a_s")).alias("_raw"))
+    return s.select(*keep, "status", F.when(ok, geo.canonical_sign(F.col("_raw"))).alias("_r"))
 
 
 def resolve_transforms(transform_files: DataFrame, target: str = config.LIDAR_FRAME,
@@ -82,9 +94,7 @@ def resolve_transforms(transform_files: DataFrame, target: str = config.LIDAR_FR
     """Transform from every named frame of each tree into `target`, with a status."""
     docs = documents.transform_docs(transform_files, root).withColumn(
         "tree", documents.winning_edges(F.col("edges")))
-    names = F.array_distinct(F.concat(F.transform("tree", lambda e: e["parent_frame"]),
-                                      F.transform("tree", lambda e: e["child_frame"])))
-    pairs = docs.select("dataset", "sequence", "tree", F.explode(names).alias("source_frame"),
+    pairs = docs.select("dataset", "sequence", "tree", F.explode(frame_names(F.col("tree"))).alias("source_frame"),
                         F.lit(target).alias("target_frame"))
     out = resolve_pairs(pairs)
     return out.select("dataset", "sequence", "source_frame", "target_frame", "status",
@@ -130,13 +140,14 @@ def transform_tree_checks(transform_files: DataFrame, root: str = config.EXPORTS
     """Repeated children, roots, cycles and bad quaternions per transforms file."""
     docs = documents.transform_docs(transform_files, root).withColumn(
         "tree", documents.winning_edges(F.col("edges")))
+    docs = docs.withColumn("_pm", parent_map(F.col("tree")))
     children = F.transform("edges", lambda e: e["child_frame"])
     repeated = F.array_sort(F.array_distinct(F.filter(
         children, lambda c: F.size(F.filter(children, lambda d: d == c)) > 1)))
     tree_children = F.transform("tree", lambda e: e["child_frame"])
     frames = F.array_distinct(F.concat(F.transform("tree", lambda e: e["parent_frame"]), tree_children))
     roots = F.array_sort(F.filter(frames, lambda f: ~F.array_contains(tree_children, f)))
-    cycle = F.exists(tree_children, lambda c: parent_chain(F.col("tree"), c)["cycle"])
+    cycle = F.exists(tree_children, lambda c: parent_chain(F.col("_pm"), F.size("tree"), c)["cycle"])
     norm = F.transform("edges", lambda e: F.sqrt(e["qx"] ** 2 + e["qy"] ** 2 + e["qz"] ** 2 + e["qw"] ** 2))
     n_zero = F.size(F.filter("edges", _zero))
     n_non_unit = F.size(F.filter(norm, lambda n: (n != 0) & (F.abs(n - 1) > 1e-6)))

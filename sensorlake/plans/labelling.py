@@ -11,16 +11,27 @@ from sensorlake.operators import samples as smp
 from sensorlake.operators import sequences as sq
 from sensorlake.operators import transforms as tfm
 from sensorlake.sources import documents, exports, trajectories
+from sensorlake.session import checkpoint_dir
 from sensorlake.sources.tables import Tables
 
 
 class ExportTree:
-    """The export tables of one fleet and the views derived from them (all lazy)."""
+    """The export tables of one fleet and the views derived from them.
+
+    Views are lazy, except the camera rigs and the accepted sequences, which several
+    outputs share: those are checkpointed to the shared checkpoint folder on first use,
+    so later stages neither recompute the YAML parsing and transform folding nor carry
+    their lineage.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
 
+    def _materialized(self, df: DataFrame) -> DataFrame:
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def frames(self) -> DataFrame:
         return exports.scan_sync_groups(self.t.export_manifests)
@@ -62,13 +73,18 @@ class ExportTree:
     def rigs(self) -> DataFrame:
         return tfm.camera_rigs(self.calibrations, self.t.transform_files)
 
+    @cached_property
+    def shared_rigs(self) -> DataFrame:
+        return self._materialized(self.rigs)
+
     @cached_property
     def layout(self) -> DataFrame:
         return sq.layout_table(self.spark)
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return smp.accepted_sequences(self.flags, self.pose_ok, self.frames, self.rigs)
+        return self._materialized(
+            smp.accepted_sequences(self.flags, self.pose_ok, self.frames, self.shared_rigs))
 
 
 def scan_sync_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +192,7 @@ def transform_tree_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pointcloud_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lidar frames of every accepted sequence with calibrated images."""
     e = ExportTree(spark, tables_dir)
-    return smp.pointcloud_frames(e.frames, e.poses, e.ledgers, e.rigs, e.accepted)
+    return smp.pointcloud_frames(e.frames, e.poses, e.ledgers, e.shared_rigs, e.accepted)
 
 
 def multisensor_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

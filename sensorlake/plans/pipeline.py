@@ -77,12 +77,13 @@ def ingest_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- compaction and checksums ----
 
 def compact_logs(spark: SparkSession, tables_dir: str, out: str | None = None,
-                 block_bytes: int = config.COMPACT_BLOCK_BYTES) -> DataFrame:
+                 block_bytes: int = config.COMPACT_BLOCK_BYTES, with_status: bool = False) -> DataFrame:
     """Rewrite each log's messages as zstd Parquet with large row groups; sizes before and after.
 
     Output is range-partitioned and sorted by (file, topic, log time, ordinal), so each
     log's folder holds its rows in order across part files, and a large log spreads over
-    several tasks instead of one.
+    several tasks instead of one. With `with_status`, each log also gets `ok`, or
+    `failed` when no output was found for it.
     """
     t = Tables(spark, tables_dir)
     out = out or work_dir(spark, "compacted-logs")
@@ -100,10 +101,11 @@ def compact_logs(spark: SparkSession, tables_dir: str, out: str | None = None,
                                   F.sum(F.octet_length("payload")).cast("long").alias("payload_bytes"))
     listed = t.log_files.select(listing.paths.strip_root("path", config.RECORDINGS_ROOT).alias("file"),
                                 F.col("size_bytes").alias("listed_bytes"))
-    return (stats.join(listed, "file", "left").join(sizes, "file", "left")
-            .select("file", "n_messages", "payload_bytes", "listed_bytes",
-                    F.col("compacted_bytes").cast("long").alias("compacted_bytes"),
-                    F.when(F.col("compacted_bytes").isNotNull(), "ok").otherwise("failed").alias("status")))
+    report = (stats.join(listed, "file", "left").join(sizes, "file", "left")
+              .select("file", "n_messages", "payload_bytes", "listed_bytes",
+                      F.col("compacted_bytes").cast("long").alias("compacted_bytes"),
+                      F.when(F.col("compacted_bytes").isNotNull(), "ok").otherwise("failed").alias("status")))
+    return report if with_status else report.drop("status")
 
 
 def file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,10 +204,9 @@ def ledger_documents(published: DataFrame) -> DataFrame:
 
 # ---- samples ----
 
-def sample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sample_documents(e: ExportTree) -> DataFrame:
     """The nested nine-sensor sample of every accepted sequence, as JSON text."""
-    e = ExportTree(spark, tables_dir)
-    clouds = smp.pointcloud_frames(e.frames, e.poses, e.ledgers, e.rigs, e.accepted)
+    clouds = smp.pointcloud_frames(e.frames, e.poses, e.ledgers, e.shared_rigs, e.accepted)
     lidar_frame = F.struct(
         F.struct(F.col("url"), F.lit("pcd").alias("type")).alias("pcd"), "images", "default_z", "name",
         "timestamp", F.struct(F.col("position"), F.col("heading")).alias("ego_pose"))
@@ -233,7 +234,7 @@ def assemble_multisensor_samples(spark: SparkSession, tables_dir: str) -> DataFr
     """Each accepted sequence's sample document and whether it is added to its dataset."""
     e = ExportTree(spark, tables_dir)
     decisions = smp.write_decisions(e.accepted, e.t.label_registry)
-    return sample_documents(spark, tables_dir).join(decisions, ["dataset", "sequence"]).select(
+    return sample_documents(e).join(decisions, ["dataset", "sequence"]).select(
         "dataset", "sequence", "action", "n_sensors", "sample")
 
 
