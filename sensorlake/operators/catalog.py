@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorlake import config
 from sensorlake.functions import paths, text
 from sensorlake.operators import messages as msg_ops
+from sensorlake.operators import windows
 
 MERGE = "merge"
 UPLOAD = "upload"
@@ -58,9 +59,8 @@ def recording_inventory(logs: DataFrame) -> DataFrame:
     """Directories holding logs, sorted, with counts and bytes, plus a `*` total row."""
     per_dir = logs.groupBy("recording").agg(F.count(F.lit(1)).alias("n_logs"),
                                             F.sum("size_bytes").alias("total_bytes"))
-    ranked = per_dir.select(
-        "recording", F.row_number().over(Window.orderBy("recording")).cast("int").alias("pos"),
-        "n_logs", F.col("total_bytes").cast("long").alias("total_bytes"))
+    ranked = windows.global_position(per_dir, ["recording"]).select(
+        "recording", "pos", "n_logs", F.col("total_bytes").cast("long").alias("total_bytes"))
     total = per_dir.agg(F.lit("*").alias("recording"), F.lit(0).alias("pos"),
                         F.coalesce(F.sum("n_logs"), F.lit(0)).cast("long").alias("n_logs"),
                         F.coalesce(F.sum("total_bytes"), F.lit(0)).cast("long").alias("total_bytes"))

@@ -18,3 +18,18 @@ def estimated_bytes(df: DataFrame) -> int:
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Hint a broadcast when the estimate is under `limit`; otherwise let the planner shuffle."""
     return F.broadcast(df) if estimated_bytes(df) <= limit else df
+
+
+def config_values(df: DataFrame, column: str, max_rows: int = 10_000) -> list:
+    """Distinct values of one column of a small configuration table, as literals.
+
+    Used to turn a configuration list into an `IN` predicate that reaches the Parquet
+    scan (row groups are skipped by their statistics). The table must be provably
+    small: its estimated size is checked first and the row count is capped.
+    """
+    if estimated_bytes(df) > BROADCAST_LIMIT_BYTES:
+        raise ValueError("configuration table is too large to inline as literals")
+    values = [r[0] for r in df.select(column).distinct().limit(max_rows + 1).collect()]
+    if len(values) > max_rows:
+        raise ValueError(f"more than {max_rows} distinct {column} values in a configuration table")
+    return values

@@ -135,8 +135,9 @@ def daily_fleet_volume(messages: DataFrame) -> DataFrame:
 
 def message_latency_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Recorder latency (log time minus header stamp) per topic: exact n/min/max, sketched quantiles."""
-    m = (distinct_messages(messages, "topic", "log_time_ns", "header_stamp_ns")
-         .filter(F.col("header_stamp_ns").isNotNull())
+    # copies are identical, so the filter may run (and be pushed to the scan) before dedupe
+    m = (distinct_messages(messages.filter(F.col("header_stamp_ns").isNotNull()),
+                           "topic", "log_time_ns", "header_stamp_ns")
          .withColumn("lat", F.col("log_time_ns") - F.col("header_stamp_ns")))
     q = F.percentile_approx("lat", [0.5, 0.9, 0.99], accuracy)
     return (m.groupBy("topic")

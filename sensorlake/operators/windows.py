@@ -85,3 +85,23 @@ def previous_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         joined = joined.withColumn(
             prefix + f, F.when(F.col("_first"), F.col("_ptail")["f_" + f]).otherwise(F.col(prefix + f)))
     return joined.drop("_blk", "_first", "_ptail")
+
+
+def global_position(df: DataFrame, order: Sequence[str], out: str = "pos") -> DataFrame:
+    """1-based position of every row in the global order of `order` (unique keys).
+
+    The rows are range-partitioned and sorted, stamped with a partition-ordered id and
+    checkpointed, so every consumer sees the same stamping. A per-partition count table
+    (one row per partition) gives each partition's offset; no window spans all rows.
+    """
+    from sensorlake.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    stamped = (df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+               .withColumn("_part", F.shiftright("_id", 33)).checkpoint(eager=True))
+    counts = stamped.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return (stamped.join(F.broadcast(offsets), "_part")
+            .withColumn(out, (F.col("_id") - F.col("_first") + F.col("_off") + 1).cast("int"))
+            .drop("_id", "_part", "_first", "_off"))
