@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake import config
 from sensorlake.operators import samples as smp
 from sensorlake.operators import sequences as sq
 from sensorlake.operators import transforms as tfm
@@ -15,6 +16,23 @@ from sensorlake.session import checkpoint_dir
 from sensorlake.sources.tables import Tables
 
 
+class _TableSet:
+    """Fleet tables by name: given DataFrames first, else `<tables_dir>/<name>.parquet`."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str | None, given: dict[str, DataFrame]):
+        self._tables = Tables(spark, tables_dir) if tables_dir else None
+        self._given = given
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        if name in self._given:
+            return self._given[name]
+        if self._tables is None:
+            raise AttributeError(f"no table {name!r}")
+        return getattr(self._tables, name)
+
+
 class ExportTree:
     """The export tables of one fleet and the views derived from them.
 
@@ -24,9 +42,13 @@ class ExportTree:
     their lineage.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | None = None,
+                 root: str = config.EXPORTS_ROOT, tables: dict[str, DataFrame] | None = None):
+        """Read the export tables from `tables_dir`, or take them from `tables` (for example
+        an export tree read from files by `sources.export_files`), with paths under `root`."""
         self.spark = spark
-        self.t = Tables(spark, tables_dir)
+        self.root = root
+        self.t = _TableSet(spark, tables_dir, tables or {})
 
     def _materialized(self, df: DataFrame) -> DataFrame:
         checkpoint_dir(self.spark)
@@ -34,15 +56,15 @@ class ExportTree:
 
     @cached_property
     def frames(self) -> DataFrame:
-        return exports.scan_sync_groups(self.t.export_manifests)
+        return exports.scan_sync_groups(self.t.export_manifests, self.root)
 
     @cached_property
     def sequences(self) -> DataFrame:
-        return exports.sequences(self.t.export_manifests)
+        return exports.sequences(self.t.export_manifests, self.root)
 
     @cached_property
     def traj_docs(self) -> DataFrame:
-        return trajectories.trajectory_docs(self.t.trajectory_files)
+        return trajectories.trajectory_docs(self.t.trajectory_files, self.root)
 
     @cached_property
     def poses(self) -> DataFrame:
@@ -51,11 +73,12 @@ class ExportTree:
     @cached_property
     def flags(self) -> DataFrame:
         t = self.t
-        return sq.sequence_flags(t.export_manifests, t.asset_ledgers, t.trajectory_files, t.transform_files)
+        return sq.sequence_flags(t.export_manifests, t.asset_ledgers, t.trajectory_files, t.transform_files,
+                                 self.root)
 
     @cached_property
     def ledgers(self) -> DataFrame:
-        return exports.scan_asset_ledgers(self.t.asset_ledgers)
+        return exports.scan_asset_ledgers(self.t.asset_ledgers, self.root)
 
     @cached_property
     def ledger_seqs(self) -> DataFrame:
@@ -63,15 +86,15 @@ class ExportTree:
 
     @cached_property
     def pose_ok(self) -> DataFrame:
-        return sq.matched_pose_sequences(self.t.export_manifests, self.traj_docs)
+        return sq.matched_pose_sequences(self.t.export_manifests, self.traj_docs, self.root)
 
     @cached_property
     def calibrations(self) -> DataFrame:
-        return documents.scan_calibrations(self.t.calibration_files)
+        return documents.scan_calibrations(self.t.calibration_files, self.root)
 
     @cached_property
     def rigs(self) -> DataFrame:
-        return tfm.camera_rigs(self.calibrations, self.t.transform_files)
+        return tfm.camera_rigs(self.calibrations, self.t.transform_files, root=self.root)
 
     @cached_property
     def shared_rigs(self) -> DataFrame:

@@ -118,14 +118,14 @@ def file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- export ----
 
-def export_frames(logs: DataFrame, manifests: DataFrame, messages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Frames of every complete recording's splits, with their matched cameras in rule order."""
+def export_matches(logs: DataFrame, manifests: DataFrame, messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Frames of every complete recording's splits with matched images (camera, ordinal) in rule order."""
     expected = listing.scan_recording_manifests(manifests)
     manifest_dirs = listing.with_location(manifests)
     state = cat.recording_completeness(expected, manifest_dirs, logs)
     complete = state.filter("complete").select("recording")
     splits = cat.order_splits(logs.join(complete, "recording", "left_semi"))
-    splits = splits.select("recording", F.concat_ws("/", "recording", "name").alias("file"),
+    splits = splits.select("recording", F.concat_ws("/", "recording", "name").alias("file"), "name",
                            F.concat(F.lit("sequence_"), F.col("merge_pos").cast("string")).alias("sequence"))
     chosen = messages.join(splits.select("file"), "file", "left_semi")
     frames, images = sync.sensor_messages(chosen, rules)
@@ -135,13 +135,19 @@ def export_frames(logs: DataFrame, manifests: DataFrame, messages: DataFrame, ru
     matches = sync.nearest_images(frames, images, cams)
     per_frame = (matches.join(F.broadcast(cams), "camera")
                  .groupBy("file", "frame_idx")
-                 .agg(F.sort_array(F.collect_list(F.struct("rule_pos", "camera"))).alias("_c")))
+                 .agg(F.sort_array(F.collect_list(F.struct("rule_pos", "camera", "camera_ordinal"))).alias("_c")))
     out = frames.drop("recording").join(per_frame, ["file", "frame_idx"], "left").join(splits, "file")
-    return out.select(F.col("recording").alias("dataset"), "sequence",
+    empty = F.array().cast("array<struct<rule_pos:bigint,camera:string,camera_ordinal:bigint>>")
+    return out.select(F.col("recording").alias("dataset"), "sequence", "file", "name",
                       F.col("frame_idx").cast("int").alias("frame_idx"), "stamp_ns",
-                      F.col("ordinal").alias("lidar_ordinal"),
-                      F.transform(F.coalesce("_c", F.array().cast("array<struct<rule_pos:bigint,camera:string>>")),
-                                  lambda c: c["camera"]).alias("cameras"))
+                      F.col("ordinal").alias("lidar_ordinal"), F.coalesce("_c", empty).alias("matched"))
+
+
+def export_frames(logs: DataFrame, manifests: DataFrame, messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Frames of every complete recording's splits, with their matched cameras in rule order."""
+    m = export_matches(logs, manifests, messages, rules)
+    return m.select("dataset", "sequence", "frame_idx", "stamp_ns", "lidar_ordinal",
+                    F.transform("matched", lambda c: c["camera"]).alias("cameras"))
 
 
 def export_recording_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
