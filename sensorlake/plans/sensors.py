@@ -68,3 +68,24 @@ def sweep_point_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ego_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ego pose per lidar sweep from registering consecutive sweeps."""
     return pc.ego_trajectory(Tables(spark, tables_dir).messages)
+
+
+def camera_info_calibrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calibrations decoded from every logged CameraInfo message."""
+    return pc.decode_camera_info(Tables(spark, tables_dir).messages)
+
+
+def tf_static_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rigid edges decoded from every logged static transform message."""
+    return pc.decode_tf_static(Tables(spark, tables_dir).messages)
+
+
+def export_tree_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file the export of the complete recordings would write, with its size in bytes."""
+    from pyspark.sql import functions as F
+
+    from sensorlake.plans.export_tree import export_documents
+
+    t = Tables(spark, tables_dir)
+    docs = export_documents(listing.scan_log_files(t.log_files), t.manifests, t.messages, t.export_rules)
+    return docs.select("rel_path", F.octet_length("body").alias("n_bytes"))
