@@ -9,8 +9,6 @@ from sensorlake import config
 from sensorlake.functions import paths
 from sensorlake.sources import exports
 
-ID_ORDER_NULL_LAST = True
-
 
 def sequence_flags(export_manifests: DataFrame, asset_ledgers: DataFrame,
                    trajectory_files: DataFrame, transform_files: DataFrame,
@@ -107,10 +105,6 @@ def pose_frame_skew(frames: DataFrame, poses: DataFrame, accepted: DataFrame) ->
         F.count_if(F.abs("skew") > 10_000_000).cast("int").alias("n_over_10ms")))
 
 
-def ledger_entries(asset_ledgers: DataFrame, root: str = config.EXPORTS_ROOT) -> DataFrame:
-    return exports.scan_asset_ledgers(asset_ledgers, root)
-
-
 def attach_assets(frames: DataFrame, ledgers: DataFrame, ledger_seqs: DataFrame) -> DataFrame:
     """Ledger URL and upload status of every lidar and camera asset of every frame."""
     assets = exports.frame_assets(frames.join(ledger_seqs, ["dataset", "sequence"], "left_semi"))

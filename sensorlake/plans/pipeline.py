@@ -244,14 +244,6 @@ def assemble_multisensor_samples(spark: SparkSession, tables_dir: str) -> DataFr
         "dataset", "sequence", "action", "n_sensors", "sample")
 
 
-def write_sample_documents(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Write `multi_sensor_sequence.json` for every added sample under `<out>/<dataset>/<sequence>/`."""
-    samples = assemble_multisensor_samples(spark, tables_dir).filter(F.col("action") == "added")
-    docs = samples.select(F.concat_ws("/", "dataset", "sequence", F.lit("multi_sensor_sequence.json")).alias("rel_path"),
-                          F.col("sample").alias("body"))
-    return files.write_documents(docs, out)
-
-
 # ---- the per-recording pipeline ----
 
 def process_recordings(spark: SparkSession, tables_dir: str, completed: DataFrame) -> DataFrame:

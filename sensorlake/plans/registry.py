@@ -11,7 +11,6 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake import config
 from sensorlake.operators import files
 from sensorlake.operators import samples as smp
 from sensorlake.plans.labelling import ExportTree

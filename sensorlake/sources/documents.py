@@ -50,7 +50,6 @@ def yaml_to_json(content: pd.Series) -> pd.Series:
     return content.map(yaml_text_to_json)
 
 
-NUMBER = "string"
 CALIBRATION_SCHEMA = (
     "camera_name string, camera_frame_id string, camera_matrix struct<data: array<string>>, "
     "distortion_model string, distortion_coefficients struct<data: array<string>>")

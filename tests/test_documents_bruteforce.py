@@ -14,8 +14,7 @@ import yaml
 
 from sensorlake import config
 from sensorlake.plans import labelling, pipeline, sensors, streams
-from test_samples_bruteforce import (GRID, expected_accepted, expected_rigs, num, parsed_pose_count,
-                                     resolve, rows, seq_of)
+from test_samples_bruteforce import GRID, expected_accepted, expected_rigs, num, resolve, rows, seq_of
 
 SCALES = ["sf0.01", "odd"]
 
