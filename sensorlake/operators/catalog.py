@@ -105,13 +105,18 @@ def resource_catalog(logs: DataFrame, messages: DataFrame, hashes: DataFrame | N
     return out.select(
         "rel_path", "name",
         paths.drop_suffix("name", config.LOG_SUFFIX).alias("stem"),
-        "size_bytes", F.to_date("modified").alias("modified"),
+        "size_bytes", utc_date(F.col("modified")).alias("modified"),
         text.whole_seconds(F.col("last_ns") - F.col("first_ns")).alias("duration"),
         F.coalesce("topics", F.create_map().cast("map<string,bigint>")).alias("topics"),
         F.coalesce("types", F.create_map().cast("map<string,string>")).alias("types"),
         "hash")
 
 
+def utc_date(ts: F.Column) -> F.Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def catalog_consistency(logs: DataFrame, messages: DataFrame) -> DataFrame:
     """Logs listed without ingested messages, and ingested files no longer listed."""
     ingested = messages.groupBy("file").agg(F.count_distinct("ordinal").alias("n_messages"))

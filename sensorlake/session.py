@@ -14,6 +14,8 @@ JOB_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (dedupe keys, per-recording sets) lives on disk, not in the heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -48,24 +50,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for it")
-    spark.sparkContext.setCheckpointDir(value)
+        value = _local_fallback(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
+def _local_fallback(spark: SparkSession) -> str:
+    """A fresh checkpoint folder for a local session that has none; clusters must set one."""
+    import tempfile
+
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for it")
+    value = tempfile.mkdtemp(prefix="sensorlake-")
+    spark.conf.set("spark.checkpoint.dir", value)
+    return value
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's intermediate tables, under the shared checkpoint folder.
 
     On a local session with no checkpoint folder configured, a new temporary folder is
     taken and recorded as the checkpoint folder; clusters must configure a shared one.
     """
-    import tempfile
     import uuid
 
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for it")
-        base = tempfile.mkdtemp(prefix="sensorlake-")
-        spark.conf.set("spark.checkpoint.dir", base)
+    base = spark.conf.get("spark.checkpoint.dir", None) or _local_fallback(spark)
     return f"{base.rstrip('/')}/sensorlake/{name}-{uuid.uuid4().hex[:12]}"
