@@ -59,16 +59,21 @@ def topic_rates(messages: DataFrame) -> DataFrame:
     gaps = windows.previous_in_group(m, ["file", "topic"], ["log_time_ns", "ordinal"],
                                      ["log_time_ns"])
     gaps = gaps.withColumn("gap", F.col("log_time_ns") - F.col("prev_log_time_ns"))
-    span = F.max("log_time_ns") - F.min("log_time_ns")
-    # percentile_disc(0.5) is the lower middle value for an even count; nulls are skipped.
-    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gap)")
-    return (gaps.groupBy("file", "topic").agg(
-        F.count(F.lit(1)).alias("n_messages"), span.alias("span_ns"), median.alias("median_gap_ns"))
-        .select("file", "topic", "n_messages", "span_ns",
-                F.when(F.col("span_ns") != 0,
-                       (F.col("n_messages") - 1).cast("double") / (F.col("span_ns") / F.lit(1e9)))
-                .alias("rate_hz"),
-                F.col("median_gap_ns").cast("long").alias("median_gap_ns")))
+    per = gaps.groupBy("file", "topic").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        (F.max("log_time_ns") - F.min("log_time_ns")).alias("span_ns"))
+    # lower median: the gap of rank ceil(g/2) among the g = n - 1 gaps, found by exact ranks
+    ranked = windows.rank_in_group(gaps.filter(F.col("gap").isNotNull()).select("file", "topic", "gap", "ordinal"),
+                                   ["file", "topic"], ["gap", "ordinal"])
+    medians = (ranked.join(per.select("file", "topic", "n_messages"), ["file", "topic"])
+               .filter(F.col("rank") == F.floor(F.col("n_messages") / 2))
+               .select("file", "topic", F.col("gap").alias("median_gap_ns")))
+    return (per.join(medians, ["file", "topic"], "left")
+            .select("file", "topic", "n_messages", "span_ns",
+                    F.when(F.col("span_ns") != 0,
+                           (F.col("n_messages") - 1).cast("double") / (F.col("span_ns") / F.lit(1e9)))
+                    .alias("rate_hz"),
+                    F.col("median_gap_ns").cast("long").alias("median_gap_ns")))
 
 
 def late_messages(messages: DataFrame) -> DataFrame:

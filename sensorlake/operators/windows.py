@@ -105,3 +105,25 @@ def global_position(df: DataFrame, order: Sequence[str], out: str = "pos") -> Da
     return (stamped.join(F.broadcast(offsets), "_part")
             .withColumn(out, (F.col("_id") - F.col("_first") + F.col("_off") + 1).cast("int"))
             .drop("_id", "_part", "_first", "_off"))
+
+
+def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "rank") -> DataFrame:
+    """1-based rank of each row within `keys` by `order` (unique within a group), skew-proof.
+
+    Rows are globally sorted by (keys, order), which range-partitions even one huge group
+    across many tasks, stamped with a partition-ordered id and checkpointed. A row's rank
+    is the number of its group's rows in earlier partitions (from a small per-group,
+    per-partition count table) plus its offset inside its own partition.
+    """
+    from sensorlake.session import checkpoint_dir
+
+    keys = list(keys)
+    checkpoint_dir(df.sparkSession)
+    stamped = (df.orderBy(*keys, *order).withColumn("_id", F.monotonically_increasing_id())
+               .withColumn("_part", F.shiftright("_id", 33)).checkpoint(eager=True))
+    pieces = stamped.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(*keys, "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return (stamped.join(offsets, keys + ["_part"])
+            .withColumn(out, (F.col("_id") - F.col("_first") + F.col("_off") + 1).cast("long"))
+            .drop("_id", "_part", "_first", "_off"))
