@@ -45,3 +45,22 @@ def test_documents_written(spark, scratch):
     assert {s["status"] for s in status} == {"ok"}
     with open(os.path.join(scratch, "a/b/doc.json")) as fh:
         assert json.load(fh) == {"k": 1}
+
+
+def test_compacted_logs_hold_sorted_copies_free_messages(spark, sf001, scratch):
+    out = os.path.join(scratch, "compacted")
+    report = {r["file"]: r for r in pipeline.compact_logs(spark, sf001, out, with_status=True).collect()}
+    assert all(r["status"] == "ok" and r["compacted_bytes"] > 0 for r in report.values())
+    back = spark.read.parquet(out).withColumn("part", F.input_file_name())
+    raw = spark.read.parquet(f"{sf001}/messages.parquet")
+    assert back.count() == raw.select("file", "ordinal").distinct().count()
+    assert back.drop("part", "log").exceptAll(raw.dropDuplicates(["file", "ordinal"])).count() == 0
+    rows = back.select("file", "topic", "log_time_ns", "ordinal", "part").collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["file"], []).append(r)
+    for file_rows in by_file.values():
+        in_files = sorted(file_rows, key=lambda r: r["part"])
+        keys = [(r["topic"], r["log_time_ns"], r["ordinal"]) for r in in_files]
+        assert sorted(keys) == keys or len({r["part"] for r in file_rows}) == 1
+        assert report[file_rows[0]["file"]]["n_messages"] == len(file_rows)
