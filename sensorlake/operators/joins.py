@@ -33,3 +33,15 @@ def config_values(df: DataFrame, column: str, max_rows: int = 10_000) -> list:
     if len(values) > max_rows:
         raise ValueError(f"more than {max_rows} distinct {column} values in a configuration table")
     return values
+
+
+def for_each_config_row(df: DataFrame, config_rows: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Pair every row of `df` with every row of a small configuration table (cameras, topics).
+
+    This is a broadcast of a table whose size is checked here, used to expand each row
+    once per configured item; it is never a pairing of data with data.
+    """
+    if estimated_bytes(config_rows) > BROADCAST_LIMIT_BYTES:
+        raise ValueError("configuration table is too large to pair with every row")
+    bounded = config_rows.limit(max_rows)
+    return df.crossJoin(F.broadcast(bounded))

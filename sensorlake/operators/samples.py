@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import config
 from sensorlake.functions import paths
+from sensorlake.operators import joins
 
 
 def accepted_sequences(flags: DataFrame, pose_ok: DataFrame, frames: DataFrame,
@@ -69,7 +70,7 @@ def multisensor_samples(frames: DataFrame, accepted: DataFrame, layout: DataFram
     lidar = n_frames.select("dataset", "sequence", F.lit(0).alias("sensor_pos"),
                             F.lit(config.LIDAR_SENSOR_NAME).alias("sensor"),
                             F.lit(config.POINTCLOUD_TASK).alias("task_type"), F.col("n").alias("n_frames"))
-    grid = accepted.crossJoin(F.broadcast(layout.select("camera", "camera_pos")))
+    grid = joins.for_each_config_row(accepted, layout.select("camera", "camera_pos"))
     cams = (grid.join(per_cam, ["dataset", "sequence", "camera"], "left")
             .select("dataset", "sequence", (F.col("camera_pos") + 1).cast("int").alias("sensor_pos"),
                     F.concat(F.lit("camera_"), F.col("camera")).alias("sensor"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import config
 from sensorlake.functions import paths
+from sensorlake.operators import joins
 from sensorlake.sources import exports
 
 
@@ -155,9 +156,10 @@ def ledger_failures(asset_ledgers: DataFrame, frames: DataFrame,
 
 
 def layout_table(spark: SparkSession) -> DataFrame:
-    """The fixed camera grid as a tiny table (eight rows)."""
-    rows = [(name, pos, row, col) for pos, (name, row, col) in enumerate(config.CAMERA_LAYOUT)]
-    return spark.createDataFrame(rows, "camera string, camera_pos int, row int, col int")
+    """The fixed camera grid as a tiny table (eight rows), with exact size statistics."""
+    rows = ", ".join(f"('{name}', {pos}, {row}, {col})"
+                     for pos, (name, row, col) in enumerate(config.CAMERA_LAYOUT))
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS grid(camera, camera_pos, row, col)")
 
 
 def image_sequences(frames: DataFrame, ledgers: DataFrame, ledger_seqs: DataFrame,
@@ -173,7 +175,7 @@ def image_sequences(frames: DataFrame, ledgers: DataFrame, ledger_seqs: DataFram
                      ["dataset", "sequence", "global_id"], "left")
     per_cam = urls.groupBy("dataset", "sequence", "camera").agg(
         F.sort_array(F.collect_list(F.struct("frame_idx", "s3_url"))).alias("fr"))
-    grid = ledger_seqs.crossJoin(F.broadcast(layout.select("camera", "camera_pos")))
+    grid = joins.for_each_config_row(ledger_seqs, layout.select("camera", "camera_pos"))
     out = grid.join(per_cam, ["dataset", "sequence", "camera"], "left")
     framed = F.transform(F.coalesce("fr", F.array().cast("array<struct<frame_idx:int,s3_url:string>>")),
                          lambda e: F.struct(e["s3_url"].alias("url"),

@@ -102,6 +102,7 @@ def global_position(df: DataFrame, order: Sequence[str], out: str = "pos") -> Da
     counts = stamped.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    # one offset row per partition of the sort: bounded by the partition count, not the data
     return (stamped.join(F.broadcast(offsets), "_part")
             .withColumn(out, (F.col("_id") - F.col("_first") + F.col("_off") + 1).cast("int"))
             .drop("_id", "_part", "_first", "_off"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import config
 from sensorlake.operators import catalog as cat
-from sensorlake.operators import copier, files
+from sensorlake.operators import copier, files, joins
 from sensorlake.operators import messages as msg_ops
 from sensorlake.operators import samples as smp
 from sensorlake.operators import sequences as sq
@@ -133,7 +133,7 @@ def export_matches(logs: DataFrame, manifests: DataFrame, messages: DataFrame, r
             .filter(F.col("type") == config.RULE_IMAGE)
             .select(F.element_at(F.split("topic_dir", "/"), -1).alias("camera"), "rule_pos"))
     matches = sync.nearest_images(frames, images, cams)
-    per_frame = (matches.join(F.broadcast(cams), "camera")
+    per_frame = (matches.join(joins.broadcast_if_small(cams), "camera")
                  .groupBy("file", "frame_idx")
                  .agg(F.sort_array(F.collect_list(F.struct("rule_pos", "camera", "camera_ordinal"))).alias("_c")))
     out = frames.drop("recording").join(per_frame, ["file", "frame_idx"], "left").join(splits, "file")
@@ -227,7 +227,7 @@ def sample_documents(e: ExportTree) -> DataFrame:
         F.struct(F.transform("frames", lambda f: F.struct(F.struct(f["url"].alias("url")).alias("image"),
                                                           f["name"].alias("name"))).alias("frames"))
         .alias("attributes")))
-    cams = (images.join(F.broadcast(e.layout.select("camera", "camera_pos")), "camera")
+    cams = (images.join(joins.broadcast_if_small(e.layout.select("camera", "camera_pos")), "camera")
             .groupBy("dataset", "sequence")
             .agg(F.sort_array(F.collect_list(F.struct("camera_pos", cam_json.alias("j")))).alias("_c")))
     both = lidar.join(cams, ["dataset", "sequence"], "left")
