@@ -278,3 +278,17 @@ def process_arrived_recordings(spark: SparkSession, tables_dir: str) -> DataFram
     state = cat.recording_completeness(listing.scan_recording_manifests(t.manifests),
                                        listing.with_location(t.manifests), logs)
     return process_recordings(spark, tables_dir, state.filter("complete").select("recording"))
+
+
+def ingest_raw_logs(spark: SparkSession, recordings_dir: str, topics: list[str] | None = None,
+                    n_partitions: int | None = None) -> DataFrame:
+    """Message rows read straight from the log files under a recordings folder.
+
+    Unreadable logs come back as rows with a status; `merge_into_messages` takes the
+    readable rows (after `clean_messages`) into the messages table.
+    """
+    from sensorlake.sources import log_files, recording_files
+
+    root_uri = f"file:{recordings_dir.rstrip('/')}/" if "://" not in recordings_dir else recordings_dir.rstrip("/") + "/"
+    listing_rows = recording_files.list_files(spark, recordings_dir)
+    return log_files.ingest_files(listing_rows, topics, n_partitions, root_uri)
