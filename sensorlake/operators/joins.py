@@ -45,3 +45,18 @@ def for_each_config_row(df: DataFrame, config_rows: DataFrame, max_rows: int = 1
         raise ValueError("configuration table is too large to pair with every row")
     bounded = config_rows.limit(max_rows)
     return df.crossJoin(F.broadcast(bounded))
+
+
+def config_rows(df: DataFrame, max_rows: int = 1_000) -> list[dict]:
+    """All rows of a small configuration table (merge profiles, rules) as dictionaries.
+
+    The size estimate and a row cap are checked first; the rows become literals in
+    column expressions, so the optimizer sees constant predicates and regexes are
+    compiled once per task instead of once per row.
+    """
+    if estimated_bytes(df) > BROADCAST_LIMIT_BYTES:
+        raise ValueError("configuration table is too large to inline")
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"more than {max_rows} rows in a configuration table")
+    return [r.asDict() for r in rows]

@@ -27,29 +27,46 @@ def route_topics(messages: DataFrame, rules: DataFrame) -> DataFrame:
         "rank", "log_time_ns")
 
 
-def profile_selects(topic: Column, msg_type: Column) -> Column:
-    """Predicate of a merge profile (profile columns in scope) over a message's topic and type."""
-    def non_empty(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit("")) != ""
+def profile_selects(profile: dict, topic: Column, msg_type: Column) -> Column:
+    """Whether one merge profile keeps a message, as a constant-folded predicate.
 
-    def listed(arr: str, value: Column) -> Column:
-        return F.coalesce(F.array_contains(F.col(arr), value), F.lit(False))
-
-    def matches(rx: str) -> Column:
-        return non_empty(rx) & F.coalesce(F.expr(f"topic RLIKE {rx}"), F.lit(False))
-
-    included = (F.coalesce(F.col("all_topics"), F.lit(False)) | listed("topics", topic)
-                | listed("topic_types", msg_type) | matches("regex"))
-    excluded = (listed("exclude_topics", topic) | listed("exclude_topic_types", msg_type)
-                | matches("exclude_regex"))
-    return included & ~excluded
+    Included when all_topics, or the topic or type is listed, or a non-empty regex
+    matches anywhere in the topic; excluded when the topic or type is listed as
+    excluded, or a non-empty exclude regex matches.
+    """
+    def listed(values) -> list:
+        return [v for v in (values or []) if v is not None]
+
+    included = F.lit(bool(profile.get("all_topics")))
+    if listed(profile.get("topics")):
+        included = included | topic.isin(listed(profile["topics"]))
+    if listed(profile.get("topic_types")):
+        included = included | msg_type.isin(listed(profile["topic_types"]))
+    if profile.get("regex"):
+        included = included | topic.rlike(profile["regex"])
+    excluded = F.lit(False)
+    if listed(profile.get("exclude_topics")):
+        excluded = excluded | topic.isin(listed(profile["exclude_topics"]))
+    if listed(profile.get("exclude_topic_types")):
+        excluded = excluded | msg_type.isin(listed(profile["exclude_topic_types"]))
+    if profile.get("exclude_regex"):
+        excluded = excluded | topic.rlike(profile["exclude_regex"])
+    return F.coalesce(included & ~excluded, F.lit(False))
+
+
+def profile_tags(profiles: DataFrame, topic: Column, msg_type: Column) -> Column:
+    """Array of the uris of every profile that keeps a message (evaluated in one pass)."""
+    rows = joins.config_rows(profiles)
+    tags = [F.when(profile_selects(p, topic, msg_type), F.lit(p["uri"])) for p in rows]
+    if not tags:
+        return F.array().cast("array<string>")
+    return F.filter(F.array(*tags), lambda u: u.isNotNull())
 
 
 def filter_topics(messages: DataFrame, profiles: DataFrame) -> DataFrame:
     """Tag every message with each merge profile that selects it, all profiles in one pass."""
     m = messages.select("file", "ordinal", "topic", "msg_type").dropDuplicates(["file", "ordinal"])
-    p = joins.broadcast_if_small(profiles)
-    tagged = m.join(p, profile_selects(F.col("topic"), F.col("msg_type")), "inner")
+    tagged = m.select("*", F.explode(profile_tags(profiles, F.col("topic"), F.col("msg_type"))).alias("uri"))
     return tagged.select("uri", "file", "ordinal", "topic", "msg_type")
 
 
@@ -74,7 +91,7 @@ def merge_log_range(logs: DataFrame, messages: DataFrame, profiles: DataFrame, s
     m = (messages.join(joins.broadcast_if_small(splits.select("file")), "file", "left_semi")
          .dropDuplicates(["file", "ordinal"]))
     tagged = (m.join(splits, "file")
-              .join(joins.broadcast_if_small(profiles), profile_selects(F.col("topic"), F.col("msg_type"))))
+              .select("*", F.explode(profile_tags(profiles, F.col("topic"), F.col("msg_type"))).alias("uri")))
     named = tagged.withColumn("output_name", F.format_string("%s_%s_%d-%d", F.col("base"), F.col("uri"),
                                                              F.lit(start), F.lit(end)))
     ranked = windows.position_in_group(named, ["uri", "output_name"], ["log_time_ns", "split_pos", "ordinal"],
