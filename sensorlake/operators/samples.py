@@ -60,6 +60,33 @@ def pointcloud_frames(frames: DataFrame, poses: DataFrame, ledgers: DataFrame, r
         F.transform(F.coalesce("imgs", F.array().cast(img_type)), lambda e: e["img"]).alias("images"))
 
 
+def labelling_images(frames: DataFrame, ledgers: DataFrame, rigs: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per accepted frame, its calibrated images in the labelling format, in frame order.
+
+    Each image carries url, grid cell, intrinsics, extrinsics (camera to lidar),
+    Brown-Conrady distortion, the OpenCV camera convention and `camera_<id>`.
+    """
+    f = frames.join(accepted, ["dataset", "sequence"], "left_semi")
+    urls = ledgers.select("dataset", "sequence", "global_id", "s3_url")
+    cams = (f.select("dataset", "sequence", "frame_idx", F.posexplode("cameras").alias("slot", "c"))
+            .select("dataset", "sequence", "frame_idx", "slot", F.col("c.name").alias("camera"),
+                    F.col("c.global_id").alias("global_id"))
+            .join(urls, ["dataset", "sequence", "global_id"], "left")
+            .join(rigs, ["dataset", "sequence", "camera"], "left"))
+    image = F.struct(
+        F.col("s3_url").alias("url"), "row", "col",
+        F.struct("intrinsic_matrix").alias("intrinsics"),
+        F.struct(F.struct("x", "y", "z").alias("translation"),
+                 F.struct("qx", "qy", "qz", "qw").alias("rotation")).alias("extrinsics"),
+        F.struct(F.lit(config.DISTORTION_MODEL).alias("model"),
+                 F.struct("k1", "k2", "k3", "p1", "p2").alias("coefficients")).alias("distortion"),
+        F.lit("OpenCV").alias("camera_convention"),
+        F.concat(F.lit("camera_"), F.col("camera")).alias("name"))
+    return (cams.groupBy("dataset", "sequence", "frame_idx")
+            .agg(F.sort_array(F.collect_list(F.struct("slot", image.alias("img")))).alias("_i"))
+            .select("dataset", "sequence", "frame_idx", F.transform("_i", lambda e: e["img"]).alias("images")))
+
+
 def multisensor_samples(frames: DataFrame, accepted: DataFrame, layout: DataFrame) -> DataFrame:
     """Nine sensors per accepted sequence: the lidar, then the eight cameras in grid order."""
     f = frames.join(accepted, ["dataset", "sequence"], "left_semi")

@@ -212,10 +212,13 @@ def ledger_documents(published: DataFrame) -> DataFrame:
 
 def sample_documents(e: ExportTree) -> DataFrame:
     """The nested nine-sensor sample of every accepted sequence, as JSON text."""
-    clouds = smp.pointcloud_frames(e.frames, e.poses, e.ledgers, e.shared_rigs, e.accepted)
+    clouds = smp.pointcloud_frames(e.frames, e.poses, e.ledgers, e.shared_rigs, e.accepted).drop("images")
+    pictures = smp.labelling_images(e.frames, e.ledgers, e.shared_rigs, e.accepted)
+    clouds = clouds.join(pictures, ["dataset", "sequence", "frame_idx"], "left")
     lidar_frame = F.struct(
-        F.struct(F.col("url"), F.lit("pcd").alias("type")).alias("pcd"), "images", "default_z", "name",
-        "timestamp", F.struct(F.col("position"), F.col("heading")).alias("ego_pose"))
+        F.struct(F.col("url"), F.lit("pcd").alias("type")).alias("pcd"),
+        F.coalesce("images", F.array().cast(pictures.schema["images"].dataType)).alias("images"),
+        "default_z", "name", "timestamp", F.struct(F.col("position"), F.col("heading")).alias("ego_pose"))
     lidar = (clouds.groupBy("dataset", "sequence")
              .agg(F.sort_array(F.collect_list(F.struct("frame_idx", lidar_frame.alias("f")))).alias("_f"))
              .select("dataset", "sequence", F.to_json(F.struct(

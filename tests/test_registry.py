@@ -35,6 +35,13 @@ def test_samples_written_and_registered_once(spark, sf001, scratch):
             doc = json.load(fh)
         assert [s["name"] for s in doc["sensors"]][:2] == ["lidar top", "camera_fsp_l"]
         assert len(doc["sensors"]) == 9
+        frame = doc["sensors"][0]["attributes"]["frames"][0]
+        assert set(frame) == {"pcd", "images", "default_z", "name", "timestamp", "ego_pose"}
+        for image in frame["images"]:
+            assert image["camera_convention"] == "OpenCV" and image["name"].startswith("camera_")
+            assert set(image["distortion"]["coefficients"]) == {"k1", "k2", "k3", "p1", "p2"}
+            assert len(image["intrinsics"]["intrinsic_matrix"]) == 3
+            assert set(image["extrinsics"]) == {"translation", "rotation"}
 
 
 def test_resources_document(spark, sf001, scratch):
