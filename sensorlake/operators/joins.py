@@ -36,15 +36,24 @@ def config_values(df: DataFrame, column: str, max_rows: int = 10_000) -> list:
 
 
 def for_each_config_row(df: DataFrame, config_rows: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Pair every row of `df` with every row of a small configuration table (cameras, topics).
+    """Repeat every row of `df` once per row of a small configuration table (cameras, topics).
 
-    This is a broadcast of a table whose size is checked here, used to expand each row
-    once per configured item; it is never a pairing of data with data.
+    The configuration rows are size-checked, read once and written into the plan as a
+    literal array that each row explodes: a narrow Generate step inside the same stage,
+    with no join and no pairing of data with data. Larger tables are refused, never cut.
     """
     if estimated_bytes(config_rows) > BROADCAST_LIMIT_BYTES:
         raise ValueError("configuration table is too large to pair with every row")
-    bounded = config_rows.limit(max_rows)
-    return df.crossJoin(F.broadcast(bounded))
+    rows = config_rows.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"more than {max_rows} rows in a configuration table")
+    fields = config_rows.schema.fields
+    if not rows:
+        return df.filter(F.lit(False)).select(
+            *df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    items = F.array(*[F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields])
+                      for r in rows])
+    return df.select(*df.columns, F.inline(items))
 
 
 def config_rows(df: DataFrame, max_rows: int = 1_000) -> list[dict]:
