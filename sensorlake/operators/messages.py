@@ -89,16 +89,18 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Keys ingested more than once, with copy count and whether all copies agree.
 
     Repeated keys are found on a narrow projection; only their rows are then compared in
-    full, payload bytes included.
+    full, payload bytes included. All copies agree exactly when the smallest and the largest
+    whole row are equal, so the comparison is two partial aggregates: however many copies a
+    key has, each task sends at most two rows per key to the shuffle.
     """
     repeated = (messages.groupBy("file", "ordinal").agg(F.count(F.lit(1)).alias("n_copies"))
                 .filter(F.col("n_copies") > 1))
     rows = messages.join(repeated, ["file", "ordinal"])
     whole = F.struct(*[F.col(c) for c in messages.columns])
     return (rows.groupBy("file", "ordinal", "n_copies")
-            .agg(F.collect_set(whole).alias("_rows"))
+            .agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
             .select("file", "ordinal", "n_copies",
-                    (F.size("_rows") == 1).alias("identical")))
+                    F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
 
 
 def topic_type_changes(messages: DataFrame) -> DataFrame:
