@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import config
 from sensorlake.functions import paths, text
+from sensorlake.operators import joins
 from sensorlake.operators import messages as msg_ops
 from sensorlake.operators import windows
 
@@ -69,22 +70,31 @@ def recording_inventory(logs: DataFrame) -> DataFrame:
 
 def recording_completeness(expected: DataFrame, manifests_dirs: DataFrame,
                            logs: DataFrame) -> DataFrame:
-    """Expected split set of each manifest against the splits received in its directory."""
-    exp = expected.groupBy("recording").agg(F.collect_set("rel_path").alias("exp"))
+    """Expected split set of each manifest against the splits received in its directory.
+
+    Expected and received splits meet in one join on (recording, split), which no hot
+    directory can skew; each directory then keeps counts and only the splits that differ.
+    """
     has = manifests_dirs.select("recording").distinct().withColumn("has_manifest", F.lit(True))
-    rec = logs.groupBy("recording").agg(F.collect_set("rel_path").alias("rec"))
+    exp = (expected.filter(F.col("rel_path").isNotNull()).select("recording", "rel_path").distinct()
+           .join(joins.broadcast_if_small(has.select("recording")), "recording", "left_semi")
+           .withColumn("_e", F.lit(True)))
+    rec = (logs.filter(F.col("rel_path").isNotNull()).select("recording", "rel_path").distinct()
+           .withColumn("_r", F.lit(True)))
+    per = (exp.join(rec, ["recording", "rel_path"], "full").groupBy("recording").agg(
+        F.count("_e").alias("n_expected"), F.count("_r").alias("n_received"),
+        F.sort_array(F.collect_list(F.when(F.col("_r").isNull(), F.col("rel_path")))).alias("missing"),
+        F.sort_array(F.collect_list(F.when(F.col("_e").isNull(), F.col("rel_path")))).alias("unexpected")))
     empty = F.array().cast("array<string>")
-    joined = (has.join(exp, "recording", "left").join(rec, "recording", "full")
-              .select("recording",
-                      F.coalesce("has_manifest", F.lit(False)).alias("has_manifest"),
-                      F.coalesce("exp", empty).alias("exp"), F.coalesce("rec", empty).alias("rec")))
-    missing = F.sort_array(F.array_except("exp", "rec"))
-    unexpected = F.sort_array(F.array_except("rec", "exp"))
-    return joined.select(
-        "recording", "has_manifest",
-        F.size("exp").cast("int").alias("n_expected"), F.size("rec").cast("int").alias("n_received"),
+    both = has.join(per, "recording", "full")
+    n_expected = F.coalesce("n_expected", F.lit(0)).cast("int")
+    missing = F.coalesce("missing", empty)
+    unexpected = F.coalesce("unexpected", empty)
+    return both.select(
+        "recording", F.coalesce("has_manifest", F.lit(False)).alias("has_manifest"),
+        n_expected.alias("n_expected"), F.coalesce("n_received", F.lit(0)).cast("int").alias("n_received"),
         missing.alias("missing"), unexpected.alias("unexpected"),
-        (F.col("has_manifest") & (F.size("exp") > 0) & (F.size(missing) == 0)
+        (F.coalesce("has_manifest", F.lit(False)) & (n_expected > 0) & (F.size(missing) == 0)
          & (F.size(unexpected) == 0)).alias("complete"))
 
 
