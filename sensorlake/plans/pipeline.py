@@ -63,7 +63,8 @@ def merge_into_messages(spark: SparkSession, clean: DataFrame, table_path: str)
     new.write.mode("overwrite").parquet(staged)
     added = spark.read.parquet(staged)
     count = added.count()
-    (added.repartition("recording", "file").sortWithinPartitions("recording", "file", "ordinal")
+    # Range partitions split a file holding a large share of the rows across several tasks.
+    (added.repartitionByRange("recording", "file", "ordinal").sortWithinPartitions("recording", "file", "ordinal")
      .write.mode("append").partitionBy("recording").parquet(table_path))
     return count
 
