@@ -23,6 +23,34 @@ def test_ingest_rerun_adds_nothing(spark, sf001, scratch):
     assert first == raw
 
 
+def test_ingest_spreads_a_large_file_over_tasks(spark, sf001, scratch):
+    clean = pipeline.ingest_log_messages(spark, sf001)
+    # A made-up log holding most of the rows, beside the generated ones.
+    hot_file = "hot_2026_01_01-00_00_00/hot_2026_01_01-00_00_00_0.mcap"
+    given = {"recording": F.lit("hot_2026_01_01-00_00_00"), "file": F.lit(hot_file),
+             "ordinal": F.col("id"), "topic": F.lit("/drv/imu/main/data"),
+             "log_time_ns": F.col("id") * 1000}
+    hot = spark.range(50_000).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                                       for f in clean.schema.fields])
+    table_path = os.path.join(scratch, "messages-hot")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        added = pipeline.merge_into_messages(spark, clean.unionByName(hot), table_path)
+    finally:
+        spark.conf.set(key, before)
+    stored = spark.read.parquet(table_path).withColumn("part", F.input_file_name())
+    assert added == stored.count() == clean.count() + 50_000
+    hot_rows = stored.filter(F.col("file") == hot_file)
+    assert hot_rows.select("part").distinct().count() > 1
+    spans = hot_rows.groupBy("part").agg(F.min("ordinal").alias("lo"), F.max("ordinal").alias("hi"),
+                                         F.count(F.lit(1)).alias("n")).orderBy("lo").collect()
+    assert sum(s["n"] for s in spans) == 50_000
+    assert all(s["hi"] - s["lo"] + 1 == s["n"] for s in spans)
+    assert all(a["hi"] < b["lo"] for a, b in zip(spans, spans[1:]))
+
+
 def test_merged_log_written_in_order(spark, sf001, scratch):
     merged = sensors.merge_log_range(spark, sf001, 1, 3)
     out = os.path.join(scratch, "merged")
