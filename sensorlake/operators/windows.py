@@ -124,7 +124,10 @@ def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], out:
                .withColumn("_part", F.shiftright("_id", 33)).checkpoint(eager=True))
     pieces = stamped.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select(*keys, "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    return (stamped.join(offsets, keys + ["_part"])
+    # Group keys are renamed on the offset side and matched null-safely, so a null key ranks too.
+    offsets = pieces.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_part").alias("_p"),
+                            "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    on = [stamped[k].eqNullSafe(offsets[f"_k{i}"]) for i, k in enumerate(keys)] + [stamped["_part"] == offsets["_p"]]
+    return (stamped.join(offsets, on)
             .withColumn(out, (F.col("_id") - F.col("_first") + F.col("_off") + 1).cast("long"))
-            .drop("_id", "_part", "_first", "_off"))
+            .drop("_id", "_part", "_p", "_first", "_off", *[f"_k{i}" for i in range(len(keys))]))

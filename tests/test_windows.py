@@ -56,6 +56,18 @@ def test_rank_in_group(msgs):
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
 
 
+def test_rank_in_group_null_and_large_groups(spark):
+    # Made-up rows: one group holding most rows, a null group and a one-row group.
+    rows = ([("big", i % 7, i) for i in range(3000)] + [(None, 1, i) for i in range(5)] + [("one", 0, 0)])
+    df = spark.createDataFrame(rows, "g string, t int, id int").repartition(8)
+    got = {(r["g"], r["id"]): r["rank"] for r in windows.rank_in_group(df, ["g"], ["t", "id"]).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
+        want.update({(g, r[2]): k + 1 for k, r in enumerate(ordered)})
+    assert got == want
+
+
 @pytest.mark.parametrize("block", [100_000_000, 250_000_000])
 def test_nearest_images_across_blocks(spark, sf001, block):
     rules = spark.read.parquet(f"{sf001}/export_rules.parquet")
