@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, StructType
 
 from sensorlake.llm.batches import plain_words, slices, word_table
 
@@ -106,16 +109,24 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     tests = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).filter("text is not null")
-    total = tests.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_blocks = max(1, math.ceil(total / block_chars))
     schema = (f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, "
               f"`{item_col}` {tests.schema['item'].dataType.simpleString()}, edits int, end_char long")
-    found = None
+    hits = [_search_block(rows, block, piece_chars, schema) for block in item_blocks(tests, block_chars)]
+    return reduce(DataFrame.unionByName, hits)
+
+
+def item_blocks(tests: DataFrame, block_chars: int) -> Iterator[list[tuple[object, str]]]:
+    """The items (item, text) in plain form, in blocks of about `block_chars` characters; at least one block."""
+    total = tests.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_blocks = max(1, math.ceil(total / block_chars))
     for block in range(n_blocks):
         part = tests.filter(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block)
-        hits = _search_block(rows, [(r.item, plain(r.text)) for r in part.collect()], piece_chars, schema)
-        found = hits if found is None else found.unionByName(hits)
-    return found
+        yield [(r.item, plain(r.text)) for r in part.collect()]
+
+
+@lru_cache(maxsize=4)
+def load_matcher(items: tuple[tuple[object, str], ...], piece_chars: int) -> Matcher:
+    return Matcher(list(items), piece_chars)
 
 
 def _search_block(rows: DataFrame, items: list[tuple[object, str]], piece_chars: int, schema: str) -> DataFrame:
@@ -130,9 +141,7 @@ def _search_block(rows: DataFrame, items: list[tuple[object, str]], piece_chars:
                  pa.array(edits, pa.int32()), pa.array(ends, pa.int64())],
                 names=[*names, "edits", "end_char"])
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-    fields = to_arrow_schema(_parse_datatype_string(schema))
+    fields = to_arrow_schema(StructType.fromDDL(schema))
     names, item_type = fields.names[:2], fields.field(1).type
     return rows.mapInArrow(run, schema)
 
@@ -141,3 +150,20 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in the documents, one row per document and item."""
     docs, items = (spark.read.parquet(f"{tables_dir}/{t}.parquet") for t in ("documents", "benchmark"))
     return find_items(docs, items)
+
+
+def without_items(docs: DataFrame, items: DataFrame, text_col: str = "text", item_text_col: str = "text",
+                  piece_chars: int = PIECE_CHARS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The rows of `docs`, with all their columns, in whose texts no item occurs. Null texts stay."""
+    for block in item_blocks(items.select(F.lit(None).alias("item"), F.col(item_text_col).alias("text")), block_chars):
+        docs = docs.filter(_is_free_of(block, piece_chars)(F.col(text_col)))
+    return docs
+
+
+def _is_free_of(items: list[tuple[object, str]], piece_chars: int):
+    @F.arrow_udf(BooleanType())
+    def free(texts: pa.Array) -> pa.Array:
+        matcher = load_matcher(tuple(items), piece_chars)
+        return pa.array([next(matcher.search(plain(text.as_py())), None) is None for text in texts], pa.bool_())
+
+    return free

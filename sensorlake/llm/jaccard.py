@@ -180,6 +180,19 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: str | float = "0
         .alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame, words: int = 5, similarity: str | float = "0.8", id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """The rows of `docs`, with all their columns, without near copies: the smallest id of each group stays.
+
+    Of rows that repeat an id one stays. Rows without an id all stay.
+    """
+    groups = similar_groups(docs, words, similarity, id_col, text_col)
+    kept = groups.filter(F.col("component_id") == F.col(id_col)).select(F.col(id_col).alias("_id")).distinct()
+    rows = docs.withColumn("_id", F.col(id_col)).withColumn("_k", F.xxhash64("_id"))
+    rows = rows.join(kept.withColumn("_k", F.xxhash64("_id")), ["_id", "_k"], "left_semi").dropDuplicates(["_id", "_k"])
+    return rows.drop("_id", "_k").unionByName(docs.filter(F.col(id_col).isNull()))
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least 90 % alike."""
     return similar_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), 3, "0.9")
