@@ -21,7 +21,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 100 bytes or more that stands earlier in the corpus."""
-    text = F.when(F.col("text").isNotNull(), F.decode("repeats.kept", F.lit("UTF-8")))
+    text = F.when(F.col("text").isNotNull(), F.col("repeats.kept").cast("string"))
     marked = repeats.mark_repeats(docs, whole_characters=True).withColumn("text", text)
     return marked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
