@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, LongType
+from pyspark.sql.types import BooleanType
 
 from sensorlake.llm.batches import mix, slices
 from sensorlake.llm.components import connected_components
@@ -29,6 +29,7 @@ SKETCH_BUCKETS = 1 << 22
 COMMON = 64  # documents from which a shingle counts as common
 MOST_COMMON = 1 << 16  # size of the table of common shingles that every task gets
 PROFILE = 64
+MOST_SENT = 200_000  # pairs of numbers that are sent to every task instead of moving all texts
 
 
 def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,17 +119,17 @@ def links_among(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int,
     wanted = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     owners = nodes.join(wanted, "node", "left_semi").select("node", "id")
 
-    @F.arrow_udf(BinaryType())
-    def whole_set(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.RecordBatch.from_arrays([texts], names=["text"])])
-        return pa.array([s.astype("<u8").tobytes() for part in parts for s in shingle_sets(part["text"], words)], pa.binary())
-
-    @F.arrow_udf(LongType())
-    def key_of(sets: pa.Array) -> pa.Array:
-        return pa.array([set_key(np.frombuffer(s.as_py(), "<u8")) for s in sets], pa.int64())
-
-    sets = (docs.join(owners, "id").select("node", whole_set("text").alias("shingles"))
-            .filter(key_of("shingles") == F.col("node")).dropDuplicates(["node"]).checkpoint())
+    def whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = list(shingle_sets(batch["text"], words))
+            same = pa.array([set_key(s) == node for s, node in zip(found, batch["node"].to_pylist())], pa.bool_())
+            sets = pa.array([s.astype("<u8").tobytes() for s in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["node"], sets], names=["node", "shingles"]).filter(same)
+
+    owners = owners.checkpoint()
+    owned = docs.join(F.broadcast(owners), "id") if owners.count() <= MOST_SENT else join_split(docs, owners, "id")
+    sets = owned.select("node", "text").mapInArrow(whole_sets, "node long, shingles binary")
+    sets = sets.dropDuplicates(["node"]).checkpoint()
     return with_both(close, sets, "shingles").filter(link("shingles_a", "shingles_b")).select("a", "b").checkpoint()
 
 
