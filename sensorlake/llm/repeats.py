@@ -145,14 +145,33 @@ def compare_stretches(regions: DataFrame, length: int) -> DataFrame:
             .mapInArrow(run, "doc long, start int, windows int"))
 
 
+def first_windows(held: list[tuple[np.ndarray, ...]]) -> list[tuple]:
+    """Rows of `cut_regions` for single windows, given as (anchors, hashes, docs, starts)."""
+    anchor, window, doc, start = (np.concatenate(column) for column in zip(*held))
+    order = np.lexsort((start, doc, window, anchor))
+    anchor, window, doc, start = (x[order] for x in (anchor, window, doc, start))
+    opens = np.r_[True, (window[1:] != window[:-1]) | (anchor[1:] != anchor[:-1])]
+    first = np.flatnonzero(opens)[np.cumsum(opens) - 1]
+    gone = (doc != doc[first]) | (start != start[first])
+    rows = [(a, d, s, None, w, 1) for a, w, d, s in zip(*(x[~gone].tolist() for x in (anchor, window, doc, start)))]
+    order = np.lexsort((start[gone], doc[gone]))
+    anchor, doc, start = (x[gone][order] for x in (anchor, doc, start))
+    opens = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)][:len(doc)])
+    sizes = np.diff(np.r_[opens, len(doc)])
+    return rows + [(a, d, s, None, None, n) for a, d, s, n in
+                   zip(*(x.tolist() for x in (anchor[opens], doc[opens], start[opens], sizes)))]
+
+
 def cut_regions(docs: DataFrame, unclear: DataFrame, length: int) -> DataFrame:
-    """Fetch the text of unclear stretches: (anchor, doc, start, region, window).
+    """Fetch the text of unclear stretches: (anchor, doc, start, region, window, windows).
 
-    Stretches of a crowded anchor come as single windows with a hash each, and without text.
+    Stretches of a crowded anchor come without text. Each window has a row and a hash of its own if
+    it is the first of its kind in the task. Runs of the others have no hash: they are known to go.
     """
     wanted = unclear.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("parts"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crowd, count = [], 0
         for batch in slices(batches):
             out: list[tuple] = []
             for doc, text, parts in zip(*(batch[c].to_pylist() for c in ("doc", "text", "parts"))):
@@ -163,15 +182,25 @@ def cut_regions(docs: DataFrame, unclear: DataFrame, length: int) -> DataFrame:
                     if part["crowded"]:
                         at = np.arange(windows)
                         hashes = span_hashes(np.frombuffer(region, np.uint8), at, at + length)[0].view(np.int64)
-                        out += [(anchor, doc, start + i, None, h) for i, h in enumerate(hashes.tolist())]
+                        crowd.append((np.full(windows, anchor), hashes, np.full(windows, doc), start + at))
+                        count += windows
                     else:
-                        out.append((anchor, doc, start, region, None))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
-                                             names=["anchor", "doc", "start", "region", "window"])
+                        out.append((anchor, doc, start, region, None, windows))
+            if out:
+                yield pack(out)
+            if count >= FLUSH_STRETCHES:
+                yield pack(first_windows(crowd))
+                crowd, count = [], 0
+        if crowd:
+            yield pack(first_windows(crowd))
+
+    def pack(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                          names=["anchor", "doc", "start", "region", "window", "windows"])
 
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64()]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int32()]
     return join_split(docs, wanted, "doc").select("doc", "text", "parts").mapInArrow(
-        run, "anchor long, doc long, start int, region binary, window long")
+        run, "anchor long, doc long, start int, region binary, window long, windows int")
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
@@ -187,12 +216,14 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     rows = (rows.withColumn("known", known).filter("known or mixed")
             .select("known", "anchor", "doc", "start", "windows", "crowded").checkpoint())
     regions = cut_regions(docs, rows.filter("not known"), length).checkpoint()
-    single = regions.filter("region is null").select("anchor", "window", "doc", "start")
+    single = regions.filter("window is not null").select("anchor", "window", "doc", "start")
     firsts = single.groupBy("anchor", "window").agg(F.min(place).alias("first"))
     key = F.xxhash64("anchor", "window")
     later = (single.withColumn("k", key).join(firsts.withColumn("k", key), ["anchor", "window", "k"])
              .filter(F.col("first") < place).select("doc", "start", F.lit(1).alias("windows")))
-    return (rows.filter("known").select("doc", "start", "windows").unionByName(later)
+    gone = ["doc", "start", "windows"]
+    return (rows.filter("known").select(*gone).unionByName(later)
+            .unionByName(regions.filter("region is null and window is null").select(*gone))
             .unionByName(compare_stretches(regions.filter("region is not null"), length)))
 
 

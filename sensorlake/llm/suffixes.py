@@ -51,14 +51,30 @@ def induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarr
     return np.concatenate([np.r_[larger[c], falling[c][::-1]] for c in range(size)])
 
 
-def rank_names(names: np.ndarray, step: int = 1) -> np.ndarray:
-    """Rank of every suffix of a string of names: sort pairs of neighbours, name them, and recur."""
-    top = int(names.max()) + 1
-    if top == len(names):
-        return names
-    following = np.zeros(len(names), np.int64)
-    following[:-step] = names[step:] + 1
-    return rank_names(np.unique(names * np.int64(top + 1) + following, return_inverse=True)[1], 2 * step)
+def rank_names(names: np.ndarray) -> np.ndarray:
+    """Rank of every suffix of a string of names, counted from 0.
+
+    A name becomes the place where its group starts. Suffixes that still share a group are
+    sorted anew by the group of what follows, over twice the distance each time.
+    """
+    sizes = np.bincount(names)
+    return _split_groups((np.cumsum(sizes) - sizes)[names], np.flatnonzero(sizes[names] > 1), 1)
+
+
+def _split_groups(ranks: np.ndarray, shared: np.ndarray, step: int) -> np.ndarray:
+    if not len(shared):
+        return ranks
+    after = np.where(shared + step < len(ranks), ranks[np.minimum(shared + step, len(ranks) - 1)] + 1, 0)
+    keys = ranks[shared] * np.int64(len(ranks) + 1) + after
+    order = np.argsort(keys)
+    keys, shared = keys[order], shared[order]
+    group, place = ranks[shared], np.arange(len(shared))
+    opens = np.r_[True, keys[1:] != keys[:-1]]
+    start = np.maximum.accumulate(np.where(opens, place, 0))
+    group_start = np.maximum.accumulate(np.where(np.r_[True, group[1:] != group[:-1]], place, 0))
+    ranks[shared] = group + start - group_start
+    alone = opens & np.r_[opens[1:], True]
+    return _split_groups(ranks, shared[~alone], 2 * step)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
