@@ -6,11 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NS_PER_S = 1_000_000_000
+NS_PER_DAY = 86_400 * NS_PER_S
+
+
+def floor_div(value: Column, unit: int) -> Column:
+    """Whole units in a long value, rounded down. Integer arithmetic only: doubles lose nanoseconds."""
+    return F.call_function("div", value - F.pmod(value, F.lit(unit)), F.lit(unit))
 
 
 def round_half_even_seconds(ns: Column) -> Column:
     """Nanoseconds to whole seconds, rounding halves to the even neighbour (exact, integer only)."""
-    q = F.floor(ns / F.lit(NS_PER_S)).cast("long")
+    q = floor_div(ns, NS_PER_S)
     r = ns - q * F.lit(NS_PER_S)
     half = NS_PER_S // 2
     return (F.when(r > half, q + 1)

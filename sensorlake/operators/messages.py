@@ -128,7 +128,7 @@ def daily_fleet_volume(messages: DataFrame) -> DataFrame:
          .select("file", "ordinal", "recording", "log_time_ns", "msg_type",
                  F.octet_length("payload").alias("bytes"))
          .dropDuplicates(["file", "ordinal"])
-         .withColumn("day", F.date_from_unix_date(F.floor(F.col("log_time_ns") / F.lit(86_400_000_000_000)).cast("int"))))
+         .withColumn("day", F.date_from_unix_date(text.floor_div(F.col("log_time_ns"), text.NS_PER_DAY).cast("int"))))
     per_file = m.groupBy("day", "recording", "file").agg(
         F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("b"),
         F.count_if(F.col("msg_type") == config.POINTCLOUD_TYPE).alias("s"))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions import text
+
 # Default block width for time-ordered work: ten seconds of log time.
 TIME_BLOCK_NS = 10_000_000_000
 # Default block width for write-order work: this many ordinals.
@@ -21,7 +23,7 @@ ORDINAL_BLOCK = 100_000
 def block_of(value: Column | str, width: int) -> Column:
     """Monotone block number of a long value (floor division)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.floor(v / F.lit(width)).cast("long")
+    return text.floor_div(v.cast("long"), width)
 
 
 def position_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],

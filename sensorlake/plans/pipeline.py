@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions import text
 from sensorlake import config
 from sensorlake.operators import catalog as cat
 from sensorlake.operators import copier, files, joins
@@ -35,7 +36,7 @@ def clean_messages(messages: DataFrame, log_files: DataFrame,
               .filter(F.col("file").isNotNull()).withColumn("listed", F.lit(True)))
     m = messages.dropDuplicates(["file", "ordinal"])
     m = msg_ops.with_stamp(m).withColumn(
-        "log_date", F.date_from_unix_date(F.floor(F.col("log_time_ns") / F.lit(86_400_000_000_000)).cast("int")))
+        "log_date", F.date_from_unix_date(text.floor_div(F.col("log_time_ns"), text.NS_PER_DAY).cast("int")))
     m = m.join(listed, "file", "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
     return m.select("recording", "file", "ordinal", "topic", "msg_type", "log_time_ns", "header_stamp_ns",
                     "stamp_ns", "payload", "log_date", "listed")
@@ -160,7 +161,7 @@ def export_recording_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_manifest_documents(frames: DataFrame) -> DataFrame:
     """One `export_metadata.yaml` body per sequence (JSON, which YAML readers accept)."""
     group = F.struct(
-        F.struct((F.col("stamp_ns") / F.lit(1_000_000_000)).cast("long").alias("sec"),
+        F.struct(text.floor_div(F.col("stamp_ns"), text.NS_PER_S).alias("sec"),
                  F.pmod("stamp_ns", F.lit(1_000_000_000)).alias("nanosec")).alias("stamp"),
         F.struct(F.col("lidar_ordinal").cast("string").alias("global_id"),
                  F.format_string("lidar/top/%d.pcd", "lidar_ordinal").alias("file")).alias("lidar"),

@@ -25,19 +25,18 @@ def _as_text_tree(node):
         return {str(k): _as_text_tree(v) for k, v in node.items()}
     if isinstance(node, (list, tuple)):
         return [_as_text_tree(v) for v in node]
-    if node is None:
-        return None
-    if isinstance(node, bool):
-        return "true" if node else "false"
-    return str(node)
+    return node or None
 
 
 def yaml_text_to_json(text: str | None) -> str | None:
-    """One YAML document as JSON with all scalars as strings; null if it does not parse."""
+    """One YAML document as JSON, all scalars kept as written; null if it does not parse.
+
+    Scalars are never read as numbers, dates or booleans. Empty ones are null.
+    """
     import yaml
     if text is None:
         return None
-    loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
+    loader = getattr(yaml, "CBaseLoader", yaml.BaseLoader)
     try:
         doc = yaml.load(text, Loader=loader)
     except yaml.YAMLError:
