@@ -4,9 +4,11 @@ All shingles stand in one fixed order, common ones last, and serve as pivots. A
 belongs to the region of the first pivot that it holds. By the triangle inequality for set
 differences, a document within the allowed distance can have at most so many other pivots
 before it, so each document is also copied to the regions of its next few pivots and every
-linked pair meets in one. A region first compares its members with a leader. Only those
-that are not connected to it go on to meet the rest, which keeps groups of near copies from
-being compared pair by pair.
+linked pair meets in one. The pivots that stand before the one two documents meet at are not
+shared, so their numbers bound the distance before any text is looked at. A region first
+compares its members with a leader, the one with the fewest rare shingles: among near copies
+that is the least edited one. Only those that are not connected to it go on to meet the rest,
+which keeps groups of near copies from being compared pair by pair.
 """
 
 from __future__ import annotations
@@ -65,7 +67,11 @@ def set_profile(shingles: np.ndarray) -> bytes:
 
 
 def describe_sets(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """(id, n, node, profile, pivots) of (id, text): set size, set identity, profile, and the regions to join."""
+    """(id, n, n_rare, node, profile, pivots) of (id, text).
+
+    These are the set's size, how many of its shingles are not common, its identity, its profile,
+    and the regions to join, in order.
+    """
     buckets, counts = common_shingles(docs, words)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,13 +84,14 @@ def describe_sets(docs: DataFrame, words: int, similarity: Fraction) -> DataFram
                 at = np.minimum(np.searchsorted(buckets, place.astype(np.int64)), max(len(buckets) - 1, 0))
                 weight = np.where(buckets[at] == place, counts[at], 0) if len(buckets) else np.zeros(size, np.int64)
                 first = np.lexsort((found, weight))[:reach]
-                out.append((size, set_key(found), set_profile(found), found[first].view(np.int64)))
+                out.append((size, int(np.count_nonzero(weight == 0)), set_key(found), set_profile(found),
+                            found[first].view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array(c, t) for c, t in zip(zip(*out), types))],
-                                             names=["id", "n", "node", "profile", "pivots"])
+                                             names=["id", "n", "n_rare", "node", "profile", "pivots"])
 
-    types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n long, node long, "
-                                "profile binary, pivots array<long>")
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n long, n_rare long, "
+                                "node long, profile binary, pivots array<long>")
 
 
 def join_split(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -147,27 +154,35 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: str | float = "0
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = describe_sets(docs, words, similarity).checkpoint()
     nodes = (described.filter("n > 0 and id is not null").groupBy("node")
-             .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("profile").alias("profile"),
-                  F.first("pivots").alias("pivots")).checkpoint())
-
-    places = nodes.select("node", "n", F.explode("pivots").alias("pivot"))
-    regions = (places.groupBy("pivot").agg(F.min(F.struct("node", "n")).alias("leader"), F.max("node").alias("last"))
-               .filter("leader.node < last").select("pivot", "leader"))
-    members = join_split(places, regions, "pivot").checkpoint()
-    sizes_fit = lambda n, m: (F.least(n, m) * similarity.denominator >= F.greatest(n, m) * similarity.numerator)
-    to_leader = (members.filter(sizes_fit(F.col("n"), F.col("leader.n")) & (F.col("node") != F.col("leader.node")))
+             .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "n_rare", "profile", "pivots")])
+             .checkpoint())
+
+    def may_meet(n, at, m, other_at):
+        """Whether sets of n and m shingles can link if the first pivot they share has these places in them."""
+        return (F.least(n - at, m - other_at) * (similarity.numerator + similarity.denominator)
+                >= (n + m) * similarity.numerator)
+
+    places = nodes.select("node", "n", "n_rare", F.posexplode("pivots").alias("at", "pivot"))
+    regions = (places.groupBy("pivot")
+               .agg(F.min(F.struct("n_rare", "node", "n", "at")).alias("leader"), F.min("n").alias("least_n"),
+                    F.min("node").alias("first"), F.max("node").alias("last"))
+               .filter("first < last").select("pivot", "leader", "least_n"))
+    members = (join_split(places, regions, "pivot")
+               .filter(may_meet(F.col("n"), F.col("at"), F.col("least_n"), F.lit(0))).checkpoint())
+    to_leader = (members.filter(F.col("node") != F.col("leader.node"))
+                 .filter(may_meet(F.col("n"), F.col("at"), F.col("leader.n"), F.col("leader.at")))
                  .select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct())
     links = links_among(to_leader, nodes, docs, words, similarity)
 
     near = connected_components(links)
-    placed = join_split(members.select("pivot", "node", "n", F.col("leader.node").alias("leader")), near, "node", "left")
+    placed = join_split(members.select("pivot", "node", "n", "at", F.col("leader.node").alias("leader")), near, "node", "left")
     placed = placed.withColumn("group", F.coalesce("component", "node")).drop("component")
     heads = near.select(F.col("node").alias("leader"), F.col("component").alias("head"))
     placed = join_split(placed, heads, "leader", "left").withColumn("head", F.coalesce("head", "leader")).checkpoint()
     apart = placed.filter("group <> head").select("pivot", F.col("node").alias("a"), F.col("n").alias("m"),
-                                                 F.col("group").alias("other"))
+                                                 F.col("at").alias("other_at"), F.col("group").alias("other"))
     rest = (join_split(apart, placed.filter(F.col("node") != F.col("leader")), "pivot")
-            .filter((F.col("other") != F.col("group")) & sizes_fit(F.col("n"), F.col("m")))
+            .filter((F.col("other") != F.col("group")) & may_meet(F.col("n"), F.col("at"), F.col("m"), F.col("other_at")))
             .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
     links = links.unionByName(links_among(rest, nodes, docs, words, similarity))
 
