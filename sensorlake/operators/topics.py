@@ -94,7 +94,7 @@ def merge_log_range(logs: DataFrame, messages: DataFrame, profiles: DataFrame, s
               .select("*", F.explode(profile_tags(profiles, F.col("topic"), F.col("msg_type"))).alias("uri")))
     named = tagged.withColumn("output_name", F.format_string("%s_%s_%d-%d", F.col("base"), F.col("uri"),
                                                              F.lit(start), F.lit(end)))
-    ranked = windows.position_in_group(named, ["uri", "output_name"], ["log_time_ns", "split_pos", "ordinal"],
+    ranked = windows.position_in_group(named, ["split_recording", "uri", "output_name"], ["log_time_ns", "split_pos", "ordinal"],
                                        out="merge_pos")
     return ranked.select("uri", "output_name", "merge_pos", "file", "ordinal", "topic", "msg_type",
                          "log_time_ns", "payload")
