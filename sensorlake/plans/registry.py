@@ -38,9 +38,12 @@ def register_new_datasets(spark: SparkSession, tables_dir: str, registry_path: s
     created = smp.register_datasets(e.sequences, registry).filter(F.col("status") == "created")
     rows = created.select(F.lit("dataset").alias("kind"), "dataset", F.lit(None).cast("string").alias("sequence"),
                           F.current_timestamp().alias("created_at"))
+    settings = created.withColumn("task_attributes", F.lit(taxonomy_json))
+    if path_exists(spark, datasets_path):
+        settings = settings.join(spark.read.parquet(datasets_path).select("dataset"), "dataset", "left_anti")
+    # Settings go first: a run that stops in between is completed by the next one.
+    settings.select(*created.columns, "task_attributes").write.mode("append").parquet(datasets_path)
     rows.write.mode("append").parquet(registry_path)
-    (created.withColumn("task_attributes", F.lit(taxonomy_json))
-     .write.mode("append").parquet(datasets_path))
     return spark.read.parquet(datasets_path)
 
 
