@@ -95,8 +95,12 @@ def describe_sets(docs: DataFrame, words: int, similarity: Fraction) -> DataFram
 
 
 def join_split(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join with a second, computed key, so that both sides are shuffled for the join and hot keys can be split."""
-    return left.withColumn("_k", F.xxhash64(key)).join(right.withColumn("_k", F.xxhash64(key)), [key, "_k"], how).drop("_k")
+    """Join with a second, computed key, so that both sides are shuffled for the join and hot keys can be split.
+
+    The second key has few values, which compress well in the shuffle.
+    """
+    second = F.pmod(F.xxhash64(key), F.lit(2))
+    return left.withColumn("_k", second).join(right.withColumn("_k", second), [key, "_k"], how).drop("_k")
 
 
 def links_among(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
@@ -163,19 +167,22 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: str | float = "0
                 >= (n + m) * similarity.numerator)
 
     places = nodes.select("node", "n", "n_rare", F.posexplode("pivots").alias("at", "pivot"))
-    regions = (places.groupBy("pivot")
-               .agg(F.min(F.struct("n_rare", "node", "n", "at")).alias("leader"), F.min("n").alias("least_n"),
-                    F.min("node").alias("first"), F.max("node").alias("last"))
-               .filter("first < last").select("pivot", "leader", "least_n"))
-    members = (join_split(places, regions, "pivot")
-               .filter(may_meet(F.col("n"), F.col("at"), F.col("least_n"), F.lit(0))).checkpoint())
-    to_leader = (members.filter(F.col("node") != F.col("leader.node"))
-                 .filter(may_meet(F.col("n"), F.col("at"), F.col("leader.n"), F.col("leader.at")))
-                 .select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct())
+    # Most pivots are in one set only. They go first, by a count that moves little but the pivots.
+    shared = places.groupBy("pivot").count().filter("count > 1").select("pivot")
+    meeting = join_split(places, shared, "pivot").checkpoint()
+    regions = meeting.groupBy("pivot").agg(F.min(F.struct("n_rare", "node", "n", "at")).alias("leader"),
+                                           F.min("n").alias("least_n"))
+    members = (join_split(meeting.drop("n_rare"), regions, "pivot")
+               .filter(may_meet(F.col("n"), F.col("at"), F.col("least_n"), F.lit(0)))
+               .select("pivot", "node", "n", "at", F.col("leader.node").alias("leader"),
+                       may_meet(F.col("n"), F.col("at"), F.col("leader.n"), F.col("leader.at")).alias("near_leader"))
+               .checkpoint())
+    to_leader = (members.filter("near_leader and node <> leader")
+                 .select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
     links = links_among(to_leader, nodes, docs, words, similarity)
 
     near = connected_components(links)
-    placed = join_split(members.select("pivot", "node", "n", "at", F.col("leader.node").alias("leader")), near, "node", "left")
+    placed = join_split(members.drop("near_leader"), near, "node", "left")
     placed = placed.withColumn("group", F.coalesce("component", "node")).drop("component")
     heads = near.select(F.col("node").alias("leader"), F.col("component").alias("head"))
     placed = join_split(placed, heads, "leader", "left").withColumn("head", F.coalesce("head", "leader")).checkpoint()
