@@ -27,7 +27,7 @@ _BLOCK_BITS = 17
 _POSITION = np.uint64((1 << _BLOCK_BITS + 1) - 1)
 FLUSH_STRETCHES = 1 << 19  # stretches a task compares among themselves before it sends them on
 CROWD = 1_000  # stretches of one anchor that still fit in a shard together
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20  # sorting a shard takes about eighty times as much memory
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
