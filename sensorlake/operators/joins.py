@@ -20,19 +20,17 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> Dat
     return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
-def config_values(df: DataFrame, column: str, max_rows: int = 10_000) -> list:
-    """Distinct values of one column of a small configuration table, as literals.
+def listed_in(df: DataFrame, config_table: DataFrame, column: str, max_inlined: int = 10_000) -> DataFrame:
+    """The rows of `df` whose `column` has a value that a configuration table lists.
 
-    Used to turn a configuration list into an `IN` predicate that reaches the Parquet
-    scan (row groups are skipped by their statistics). The table must be provably
-    small: its estimated size is checked first and the row count is capped.
+    Up to `max_inlined` values become an `IN` predicate that reaches the Parquet scan (row
+    groups are skipped by their statistics). More values are joined, with the same result.
     """
-    if estimated_bytes(df) > BROADCAST_LIMIT_BYTES:
-        raise ValueError("configuration table is too large to inline as literals")
-    values = [r[0] for r in df.select(column).distinct().limit(max_rows + 1).collect()]
-    if len(values) > max_rows:
-        raise ValueError(f"more than {max_rows} distinct {column} values in a configuration table")
-    return values
+    values = config_table.select(column).distinct()
+    found = [r[0] for r in values.limit(max_inlined + 1).collect()]
+    if len(found) <= max_inlined:
+        return df.filter(F.col(column).isin(found))
+    return df.join(values, column, "left_semi")
 
 
 def for_each_config_row(df: DataFrame, config_rows: DataFrame, max_rows: int = 10_000) -> DataFrame:

@@ -88,17 +88,15 @@ def late_messages(messages: DataFrame) -> DataFrame:
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Keys ingested more than once, with copy count and whether all copies agree.
 
-    Repeated keys are found on a narrow projection; only their rows are then compared in
-    full, payload bytes included. All copies agree exactly when the smallest and the largest
-    whole row are equal, so the comparison is two partial aggregates: however many copies a
-    key has, each task sends at most two rows per key to the shuffle.
+    All copies agree exactly when the smallest and the largest row are equal, so one pass of
+    partial aggregates settles it: however many copies a key has, each task sends one row per
+    key. Payloads are compared by length and SHA-256, so their bytes are never shuffled.
     """
-    repeated = (messages.groupBy("file", "ordinal").agg(F.count(F.lit(1)).alias("n_copies"))
-                .filter(F.col("n_copies") > 1))
-    rows = messages.join(repeated, ["file", "ordinal"])
-    whole = F.struct(*[F.col(c) for c in messages.columns])
-    return (rows.groupBy("file", "ordinal", "n_copies")
-            .agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+    whole = F.struct(*[F.col(c) for c in messages.columns if c != "payload"],
+                     F.octet_length("payload").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_hash"))
+    return (messages.dropna(subset=["file", "ordinal"]).groupBy("file", "ordinal")
+            .agg(F.count(F.lit(1)).alias("n_copies"), F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+            .filter(F.col("n_copies") > 1)
             .select("file", "ordinal", "n_copies",
                     F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
 

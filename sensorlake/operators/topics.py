@@ -13,8 +13,7 @@ from sensorlake.operators import windows
 def route_topics(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """Messages on export-rule topics, with type, output directory, offset and thinning rank."""
     r = rules.select("topic", "type", "topic_dir", "timestamp_offset_ms", "sample_interval")
-    routed = (messages.select("file", "ordinal", "topic", "log_time_ns")
-              .filter(F.col("topic").isin(joins.config_values(r, "topic")))
+    routed = (joins.listed_in(messages.select("file", "ordinal", "topic", "log_time_ns"), r, "topic")
               .join(joins.broadcast_if_small(r), "topic")
               .dropDuplicates(["file", "ordinal"]))
     ranked = windows.position_in_group(routed, ["file", "topic"], ["log_time_ns", "ordinal"], out="rank")

@@ -175,10 +175,27 @@ def export_manifest_documents(frames: DataFrame) -> DataFrame:
 
 # ---- publishing ----
 
-def publish_plan(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Assets to publish for valid, unpublished sequences, and the sequences skipped as published."""
+def written_ledgers(spark: SparkSession, ledger_root: str) -> DataFrame:
+    """(dataset, sequence) of every ledger that earlier runs wrote under a folder."""
+    if not path_exists(spark, ledger_root):
+        return spark.createDataFrame([], "dataset string, sequence string")
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", config.LEDGER_NAME).load(ledger_root))
+    parts = F.split("path", "/")
+    return found.select(F.element_at(parts, -3).alias("dataset"), F.element_at(parts, -2).alias("sequence"))
+
+
+def publish_plan(spark: SparkSession, tables_dir: str, ledgers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Assets to publish for valid, unpublished sequences, and the sequences skipped as published.
+
+    A sequence is published if its export has a ledger, or if `ledgers` (dataset, sequence) lists it.
+    """
     e = ExportTree(spark, tables_dir)
     flags = e.flags.withColumn("error", sq.manifest_error())
+    if ledgers is not None:
+        listed = ledgers.select("dataset", "sequence").distinct().withColumn("_listed", F.lit(True))
+        flags = (flags.join(listed, ["dataset", "sequence"], "left")
+                 .withColumn("has_ledger", F.col("has_ledger") | F.coalesce("_listed", F.lit(False))).drop("_listed"))
     todo = flags.filter(F.col("error").isNull() & ~F.col("has_ledger")).select("dataset", "sequence")
     skipped = flags.filter(F.col("error").isNull() & F.col("has_ledger")).select("dataset", "sequence")
     assets = sq.plan_assets(e.frames.join(todo, ["dataset", "sequence"], "left_semi"))
@@ -188,9 +205,9 @@ def publish_plan(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 def publish_sequence_assets(spark: SparkSession, tables_dir: str, store: str | None = None,
                             endpoint: str = DEFAULT_ENDPOINT, project: str = DEFAULT_PROJECT,
                             bucket: str = DEFAULT_BUCKET,
-                            exports_root: str = config.EXPORTS_ROOT) -> DataFrame:
+                            exports_root: str = config.EXPORTS_ROOT, ledgers: DataFrame | None = None) -> DataFrame:
     """Ledger rows of every published asset; a dry run (no copy) without a store."""
-    assets, _ = publish_plan(spark, tables_dir)
+    assets, _ = publish_plan(spark, tables_dir, ledgers)
     plan = assets.withColumn("src_path", F.concat(F.lit(exports_root), F.col("key")))
     done = copier.copy_files(plan, store, dry_run=store is None)
     ok = F.col("status") == "ok"
