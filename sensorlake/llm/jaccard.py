@@ -161,19 +161,24 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: str | float = "0
              .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "n_rare", "profile", "pivots")])
              .checkpoint())
 
+    top, both = similarity.numerator, similarity.numerator + similarity.denominator
+
     def may_meet(n, at, m, other_at):
         """Whether sets of n and m shingles can link if the first pivot they share has these places in them."""
-        return (F.least(n - at, m - other_at) * (similarity.numerator + similarity.denominator)
-                >= (n + m) * similarity.numerator)
+        return F.least(n - at, m - other_at) * both >= (n + m) * top
 
     places = nodes.select("node", "n", "n_rare", F.posexplode("pivots").alias("at", "pivot"))
     # Most pivots are in one set only. They go first, by a count that moves little but the pivots.
     shared = places.groupBy("pivot").count().filter("count > 1").select("pivot")
     meeting = join_split(places, shared, "pivot").checkpoint()
+    # may_meet() taken apart: each side bounds the sizes that partners can have. A set stays in a region
+    # if its smallest set is not too large for it, and if some set there has enough left after the pivot.
+    room = F.col("n") * similarity.denominator - F.col("at") * both
     regions = meeting.groupBy("pivot").agg(F.min(F.struct("n_rare", "node", "n", "at")).alias("leader"),
-                                           F.min("n").alias("least_n"))
+                                           F.min("n").alias("least_n"), F.max(room).alias("most_room"))
     members = (join_split(meeting.drop("n_rare"), regions, "pivot")
-               .filter(may_meet(F.col("n"), F.col("at"), F.col("least_n"), F.lit(0)))
+               .filter(((F.col("n") - F.col("at")) * both >= (F.col("n") + F.col("least_n")) * top)
+                       & (F.col("most_room") >= F.col("n") * top))
                .select("pivot", "node", "n", "at", F.col("leader.node").alias("leader"),
                        may_meet(F.col("n"), F.col("at"), F.col("leader.n"), F.col("leader.at")).alias("near_leader"))
                .checkpoint())

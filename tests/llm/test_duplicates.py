@@ -46,6 +46,10 @@ def made_up_texts():
             for at in rng.integers(0, len(copy), rng.integers(0, 3)):
                 copy[at] = f"e{rng.integers(0, 50)}"
             rows.append(" ".join(copy))
+    for _ in range(4):
+        words = [f"p{w}" for w in rng.integers(0, 5000, 200)]
+        edited = [*words[:-1], "end"]
+        rows += [" ".join(w) for w in (words, edited, *(words[at:at + 55] for at in range(0, 200, 48)))]
     return [*enumerate(rows), (900, None), (901, ""), (902, "one"), (903, "ONE"), (904, "two words"), (None, "one")]
 
 
