@@ -1,5 +1,4 @@
-"""End-to-end jobs: ingest, compaction, checksums, export, publishing, samples and the
-per-recording pipeline that ties them together."""
+"""End-to-end jobs: ingest, compaction, checksums, export, publishing and samples."""
 
 from __future__ import annotations
 
@@ -14,7 +13,6 @@ from sensorlake.operators import messages as msg_ops
 from sensorlake.operators import samples as smp
 from sensorlake.operators import sequences as sq
 from sensorlake.operators import sync
-from sensorlake.operators import transfers as tr
 from sensorlake.plans.labelling import ExportTree
 from sensorlake.session import work_dir
 from sensorlake.sources import listing
@@ -185,12 +183,14 @@ def written_ledgers(spark: SparkSession, ledger_root: str) -> DataFrame:
     return found.select(F.element_at(parts, -3).alias("dataset"), F.element_at(parts, -2).alias("sequence"))
 
 
-def publish_plan(spark: SparkSession, tables_dir: str, ledgers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def publish_plan(spark: SparkSession, tables_dir: str, ledgers: DataFrame | None = None,
+                 tree: ExportTree | None = None) -> tuple[DataFrame, DataFrame]:
     """Assets to publish for valid, unpublished sequences, and the sequences skipped as published.
 
     A sequence is published if its export has a ledger, or if `ledgers` (dataset, sequence) lists it.
+    The exports are those of `tree`, or else of the stored tables.
     """
-    e = ExportTree(spark, tables_dir)
+    e = tree or ExportTree(spark, tables_dir)
     flags = e.flags.withColumn("error", sq.manifest_error())
     if ledgers is not None:
         listed = ledgers.select("dataset", "sequence").distinct().withColumn("_listed", F.lit(True))
@@ -205,9 +205,10 @@ def publish_plan(spark: SparkSession, tables_dir: str, ledgers: DataFrame | None
 def publish_sequence_assets(spark: SparkSession, tables_dir: str, store: str | None = None,
                             endpoint: str = DEFAULT_ENDPOINT, project: str = DEFAULT_PROJECT,
                             bucket: str = DEFAULT_BUCKET,
-                            exports_root: str = config.EXPORTS_ROOT, ledgers: DataFrame | None = None) -> DataFrame:
+                            exports_root: str = config.EXPORTS_ROOT, ledgers: DataFrame | None = None,
+                            tree: ExportTree | None = None) -> DataFrame:
     """Ledger rows of every published asset; a dry run (no copy) without a store."""
-    assets, _ = publish_plan(spark, tables_dir, ledgers)
+    assets, _ = publish_plan(spark, tables_dir, ledgers, tree)
     plan = assets.withColumn("src_path", F.concat(F.lit(exports_root), F.col("key")))
     done = copier.copy_files(plan, store, dry_run=store is None)
     ok = F.col("status") == "ok"
@@ -266,41 +267,7 @@ def assemble_multisensor_samples(spark: SparkSession, tables_dir: str) -> DataFr
         "dataset", "sequence", "action", "n_sensors", "sample")
 
 
-# ---- the per-recording pipeline ----
-
-def process_recordings(spark: SparkSession, tables_dir: str, completed: DataFrame) -> DataFrame:
-    """For completed recordings: export, dataset registration, sequences and backup, summarised.
-
-    Backup items are planned whatever the registration outcome, so a refused dataset
-    never blocks the backup.
-    """
-    t = Tables(spark, tables_dir)
-    logs = listing.scan_log_files(t.log_files)
-    frames = export_frames(logs, t.manifests, t.messages, t.export_rules)
-    frames = frames.join(completed.select(F.col("recording").alias("dataset")), "dataset", "left_semi")
-    per_rec = frames.groupBy("dataset").agg(F.count_distinct("sequence").cast("int").alias("n_sequences"),
-                                            F.count(F.lit(1)).alias("n_frames"))
-    datasets, _ = smp.registry_sets(t.label_registry)
-    backup = (tr.backup_plan(t.log_files).groupBy("recording")
-              .agg(F.count(F.lit(1)).cast("int").alias("n_backup_items")))
-    out = (completed.select("recording").distinct()
-           .join(per_rec.withColumnRenamed("dataset", "recording"), "recording", "left")
-           .join(datasets.withColumn("_d", F.lit(True)).withColumnRenamed("dataset", "recording"), "recording", "left")
-           .join(backup, "recording", "left"))
-    return out.select("recording", F.coalesce("n_sequences", F.lit(0)).alias("n_sequences"),
-                      F.coalesce("n_frames", F.lit(0)).alias("n_frames"),
-                      F.when(F.col("_d"), "exists").otherwise("created").alias("dataset_status"),
-                      F.coalesce("n_backup_items", F.lit(0)).alias("n_backup_items"))
-
-
-def process_arrived_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recordings complete in the listing, carried through export, registration and backup."""
-    t = Tables(spark, tables_dir)
-    logs = listing.scan_log_files(t.log_files)
-    state = cat.recording_completeness(listing.scan_recording_manifests(t.manifests),
-                                       listing.with_location(t.manifests), logs)
-    return process_recordings(spark, tables_dir, state.filter("complete").select("recording"))
-
+# ---- raw logs ----
 
 def ingest_raw_logs(spark: SparkSession, recordings_dir: str, topics: list[str] | None = None,
                     n_partitions: int | None = None) -> DataFrame:

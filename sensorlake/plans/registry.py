@@ -31,9 +31,12 @@ def current_registry(spark: SparkSession, tables_dir: str, registry_path: str) -
 
 
 def register_new_datasets(spark: SparkSession, tables_dir: str, registry_path: str, datasets_path: str,
-                          taxonomy_json: str = EMPTY_TAXONOMY) -> DataFrame:
-    """Append each not-yet-registered export directory as a dataset, with its settings and taxonomy."""
-    e = ExportTree(spark, tables_dir)
+                          taxonomy_json: str = EMPTY_TAXONOMY, tree: ExportTree | None = None) -> DataFrame:
+    """Append each not-yet-registered export directory as a dataset, with its settings and taxonomy.
+
+    The exports are those of `tree`, or else of the stored tables.
+    """
+    e = tree or ExportTree(spark, tables_dir)
     registry = current_registry(spark, tables_dir, registry_path)
     created = smp.register_datasets(e.sequences, registry).filter(F.col("status") == "created")
     rows = created.select(F.lit("dataset").alias("kind"), "dataset", F.lit(None).cast("string").alias("sequence"),
@@ -47,13 +50,15 @@ def register_new_datasets(spark: SparkSession, tables_dir: str, registry_path: s
     return spark.read.parquet(datasets_path)
 
 
-def add_new_samples(spark: SparkSession, tables_dir: str, registry_path: str, out: str) -> DataFrame:
+def add_new_samples(spark: SparkSession, tables_dir: str, registry_path: str, out: str,
+                    tree: ExportTree | None = None) -> DataFrame:
     """Write `multi_sensor_sequence.json` for each sample that can be added, and register it.
 
     Documents land under `<out>/<dataset>/<sequence>/`; the registry append follows the
     writes, so a sample is registered only once its document exists.
+    The exports are those of `tree`, or else of the stored tables.
     """
-    e = ExportTree(spark, tables_dir)
+    e = tree or ExportTree(spark, tables_dir)
     registry = current_registry(spark, tables_dir, registry_path)
     decisions = smp.write_decisions(e.accepted, registry).filter(F.col("action") == "added")
     docs = (sample_documents(e).join(decisions, ["dataset", "sequence"])

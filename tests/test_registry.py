@@ -61,8 +61,21 @@ def test_resources_document(spark, sf001, scratch):
     assert spark.read.parquet(os.path.join(scratch, "catalog")).count() == len(logs)
 
 
-def test_process_arrived_recordings(spark, sf001):
-    got = streams.process_arrived_recordings(spark, sf001).collect()
+def test_process_arrived_recordings(spark, sf001, scratch):
+    got = streams.process_arrived_recordings(spark, sf001, out=scratch).collect()
     complete = {r["recording"] for r in catalog.recording_completeness(spark, sf001).filter("complete").collect()}
     assert {r["recording"] for r in got} <= complete
     assert all(r["n_backup_items"] > 0 for r in got)
+    exported = {r["recording"]: r for r in got if r["n_sequences"]}
+    on_disk = {d: os.path.join(scratch, "exports", b, d) for b in os.listdir(os.path.join(scratch, "exports"))
+               for d in os.listdir(os.path.join(scratch, "exports", b))}
+    assert exported and set(on_disk) == set(exported)
+    for name, row in exported.items():
+        assert len(os.listdir(on_disk[name])) == row["n_sequences"] and row["n_failed_files"] == 0
+        assert (row["n_assets"] > 0) == (row["dataset_status"] == "created")
+        assert os.path.isdir(os.path.join(scratch, "store", "raw-assets", name)) == (row["n_assets"] > 0)
+    created = {r["dataset"] for r in spark.read.parquet(os.path.join(scratch, "datasets")).collect()}
+    assert created == {r["recording"] for r in got if r["dataset_status"] == "created"}
+    # the listed recordings are not on this machine: every copy is tried, and none is reported as made
+    tried = spark.read.parquet(os.path.join(scratch, "transfers"))
+    assert tried.count() == sum(r["n_backup_items"] for r in got) and all(r["n_backed_up"] == 0 for r in got)
