@@ -84,6 +84,7 @@ class Matcher:
                 start = last + 1 - size - offset - edits
                 seen = windows.setdefault(number, [])
                 if seen and start <= seen[-1][1]:
+                    seen[-1][0] = min(seen[-1][0], start)
                     seen[-1][1] = max(seen[-1][1], start + len(item) + 2 * edits)
                 else:
                     seen.append([start, start + len(item) + 2 * edits])

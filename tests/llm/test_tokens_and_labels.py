@@ -86,6 +86,17 @@ def test_items_are_found_with_a_few_edits_and_in_any_block(spark):
         assert sorted(r.doc_id for r in decontamination.without_items(docs, items, block_chars=block).collect()) == [3, 4]
 
 
+def test_edited_items_that_repeat_their_words_are_found():
+    item = " ".join(["row row row your boat gently down the stream"] * 4)
+    matcher = decontamination.Matcher([(1, item)], 16)
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        copy = list(item)
+        for at in rng.integers(0, len(copy), len(item) // 16):
+            copy[at] = rng.choice(["", "x", copy[at] + "y"])
+        assert [key for key, _, _ in matcher.search("before it " + "".join(copy) + " after it")] == [1]
+
+
 @pytest.mark.parametrize("expression, expected", [
     ("MIT", ({"mit"}, 0.9)), ("MIT OR GPL-3.0", ({"mit", "gpl-3.0"}, 0.9)), ("(MIT AND GPL-3.0)", ({"mit", "gpl-3.0"}, 0.4)),
     ("GPL-2.0 WITH Classpath-exception-2.0", ({"gpl-2.0", "classpath-exception-2.0"}, 0.4)), ("MIT OR", None), ("(MIT", None)])
