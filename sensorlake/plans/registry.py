@@ -18,8 +18,6 @@ from sensorlake.plans.pipeline import path_exists, sample_documents
 from sensorlake.sources.tables import Tables
 
 REGISTRY_COLUMNS = ("kind", "dataset", "sequence", "created_at")
-# Label taxonomy used when none is given: no categories yet.
-EMPTY_TAXONOMY = json.dumps({"format_version": "0.1", "categories": []})
 
 
 def current_registry(spark: SparkSession, tables_dir: str, registry_path: str) -> DataFrame:
@@ -31,12 +29,15 @@ def current_registry(spark: SparkSession, tables_dir: str, registry_path: str) -
 
 
 def register_new_datasets(spark: SparkSession, tables_dir: str, registry_path: str, datasets_path: str,
-                          taxonomy_json: str = EMPTY_TAXONOMY, tree: ExportTree | None = None) -> DataFrame:
+                          taxonomy_json: str | None = None, tree: ExportTree | None = None) -> DataFrame:
     """Append each not-yet-registered export directory as a dataset, with its settings and taxonomy.
 
-    The exports are those of `tree`, or else of the stored tables.
+    The exports are those of `tree`, or else of the stored tables. Without
+    `taxonomy_json`, the label categories come from the `label_taxonomy` table.
     """
     e = tree or ExportTree(spark, tables_dir)
+    if taxonomy_json is None:
+        taxonomy_json = Tables(spark, tables_dir).label_taxonomy.first()["content"]
     registry = current_registry(spark, tables_dir, registry_path)
     created = smp.register_datasets(e.sequences, registry).filter(F.col("status") == "created")
     rows = created.select(F.lit("dataset").alias("kind"), "dataset", F.lit(None).cast("string").alias("sequence"),

@@ -15,6 +15,8 @@ def test_dataset_registration_appends_once(spark, sf001, scratch):
     first = registry.register_new_datasets(spark, sf001, reg, ds).count()
     want = labelling.register_datasets(spark, sf001).filter(F.col("status") == "created").count()
     assert first == want
+    saved = [json.loads(r["task_attributes"]) for r in spark.read.parquet(ds).collect()]
+    assert saved and all("car" in {c["name"] for c in s["categories"]} for s in saved)
     registry.register_new_datasets(spark, sf001, reg, ds)
     assert spark.read.parquet(reg).count() == want
     after = registry.current_registry(spark, sf001, reg)
