@@ -232,13 +232,15 @@ def mark_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", tex
     """Every row of `docs` with a struct column `repeats`: n_bytes, n_removed, n_spans and the bytes kept.
 
     A byte of the text goes if a string of `length` bytes around it also starts earlier: in a row of
-    smaller id, or further ahead in the same text. Rows without an id come first of all. Null
-    texts are empty. Ids are whole numbers and should be unique: rows that share one are taken
-    for copies of one text, and lose the same spans. With `whole_characters`, characters of
+    smaller id, or further ahead in the same text. Rows without an id come before
+    all ids from -2^62 on, in an order of their own. Null texts are empty. Ids are whole numbers and
+    should be unique: rows that share one are taken for copies of one text, and lose the same spans,
+    as do equal texts without an id. With `whole_characters`, characters of
     which only a part would go are kept.
     """
     checkpoint_dir(docs.sparkSession)
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
+    no_id = F.lit(-(1 << 63)) + F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1))
+    key = F.coalesce(F.col(id_col).cast("long"), no_id)
     spans = (repeated_windows(docs.select(key.alias("doc"), F.coalesce(text_col, F.lit("")).alias("text")), length)
              .groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("_spans")))
 

@@ -107,3 +107,11 @@ def test_removed_passages_match_a_scan_of_all_windows(spark, monkeypatch, crowd)
             seen.add(window)
         assert bytes(found[key].kept) == bytes(b for b, g in zip(data, gone) if not g)
         assert (found[key].n_bytes, found[key].n_removed) == (len(data), gone.sum())
+
+
+def test_texts_without_ids_do_not_share_their_repeats(spark):
+    rng = np.random.default_rng(11)
+    one, two, other = ("".join(rng.choice(list("abcdefgh "), n)) for n in (60, 30, 151))
+    rows = [(None, one + two + one), (None, other), (1, two + other)]
+    found = repeats.mark_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 40).collect()
+    assert {r.text: r.repeats.n_removed for r in found} == {rows[0][1]: 60, other: 0, rows[2][1]: 151}
