@@ -51,7 +51,7 @@ def block_cells(x: np.ndarray, reach: float, blocks: int, grid_dims: int
             yield block, False, near, (cell + side * steps)[near].astype(np.int64)
 
 
-def spread(vectors: DataFrame, reach: float, blocks: int, grid_dims: int, with_vector: bool) -> DataFrame:
+def spread(vectors: DataFrame, budget: float, blocks: int, grid_dims: int, with_vector: bool) -> DataFrame:
     """Every vector once in its own cell of each block, and as a visitor in all cells it can reach."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -61,7 +61,8 @@ def spread(vectors: DataFrame, reach: float, blocks: int, grid_dims: int, with_v
                 for size in np.unique(sizes):
                     same = batch.take(pa.array(np.flatnonzero(sizes == size)))
                     x = unit_rows(same["vector"].to_pylist())
-                    for block, own, rows, cell in block_cells(x, reach, min(blocks, x.shape[1]), grid_dims):
+                    made = min(blocks, x.shape[1])
+                    for block, own, rows, cell in block_cells(x, (budget / made) ** 0.5, made, grid_dims):
                         part = same.take(pa.array(rows))
                         n = part.num_rows
                         cells = pa.array(list(map(" ".join, cell.astype(str))), pa.string())
@@ -76,7 +77,7 @@ def spread(vectors: DataFrame, reach: float, blocks: int, grid_dims: int, with_v
                               + ", size long, block long, cell string, own boolean")
 
 
-def compare_tile(tile: pa.Table, least_cosine: float, share: float, blocks: int) -> pa.Table:
+def compare_tile(tile: pa.Table, least_cosine: float, budget: float, blocks: int) -> pa.Table:
     """Links between a tile's own vectors and its visitors: per vector a link count and a common label.
 
     A pair is counted in the first block that brings it within its share, so once in all.
@@ -92,7 +93,7 @@ def compare_tile(tile: pa.Table, least_cosine: float, share: float, blocks: int)
         if not linked.any():
             break
         squares = (part ** 2).sum(axis=1)
-        near = squares[a][:, None] + squares[b][None, :] - 2 * part[a] @ part[b].T <= share
+        near = squares[a][:, None] + squares[b][None, :] - 2 * part[a] @ part[b].T <= budget / len(turned)
         linked &= near if k == block else ~near
     left, right = np.nonzero(linked)
     left, right = a[left], b[right]
@@ -126,14 +127,13 @@ def near_duplicates(vectors: DataFrame, least_cosine: float, id_col: str = "vec_
         F.exists("vector", lambda v: v != 0)
         & F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))))
     usable = usable.select("id", "label", _pack("vector").alias("vector")).checkpoint()
-    share = (2 - 2 * least_cosine) / blocks * 1.001
-    reach = share ** 0.5
+    budget = (2 - 2 * least_cosine) * 1.001  # squared distance, which the blocks of a vector share
     place = ["label", "size", "block", "cell"]
-    crowd = (spread(usable, reach, blocks, grid_dims, False).groupBy(*place)
+    crowd = (spread(usable, budget, blocks, grid_dims, False).groupBy(*place)
              .agg(F.count(F.when(F.col("own"), 1)).alias("owners"), F.count(F.when(~F.col("own"), 1)).alias("visitors"))
              .filter("owners > 0 and visitors > 1")
              .select(*place, F.ceil(F.col("owners") / TILE).alias("across"), F.ceil(F.col("visitors") / TILE).alias("down")))
-    placed = spread(usable, reach, blocks, grid_dims, True).withColumn("k", F.xxhash64(*place)).join(
+    placed = spread(usable, budget, blocks, grid_dims, True).withColumn("k", F.xxhash64(*place)).join(
         crowd.withColumn("k", F.xxhash64(*place)), [*place, "k"])
     spot = F.pmod(F.xxhash64("id", "block"), F.when(F.col("own"), F.col("across")).otherwise(F.col("down")))
     others = F.explode(F.sequence(F.lit(0), (F.when(F.col("own"), F.col("down")).otherwise(F.col("across")) - 1).cast("int")))
@@ -141,7 +141,7 @@ def near_duplicates(vectors: DataFrame, least_cosine: float, id_col: str = "vec_
              .withColumn("x", F.when(F.col("own"), F.col("spot")).otherwise(F.col("other")))
              .withColumn("y", F.when(F.col("own"), F.col("other")).otherwise(F.col("spot"))))
     found = (tiles.select("id", "vector", "own", *place, "x", "y").groupBy(*place, "x", "y")
-             .applyInArrow(lambda t: compare_tile(t, least_cosine, share, blocks), "id long, links long, low long")
+             .applyInArrow(lambda t: compare_tile(t, least_cosine, budget, blocks), "id long, links long, low long")
              .checkpoint())
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))

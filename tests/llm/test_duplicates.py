@@ -87,6 +87,17 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, tile):
     assert all((found[r[0]].n_links, found[r[0]].kept) == (0, True) for r in odd)
 
 
+def test_links_of_short_vectors_match_all_pairs(spark):
+    rng = np.random.default_rng(12)
+    rows = [(i, rng.standard_normal(2 + 2 * (i % 2)).tolist(), 1) for i in range(400)]
+    found = {r.vec_id: r.n_links for r in embeddings.near_duplicates(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.98).collect()}
+    for odd in (0, 1):
+        x = np.array([r[1] for r in rows[odd::2]])
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        assert [found[i] for i in range(odd, 400, 2)] == ((x @ x.T >= 0.98).sum(axis=1) - 1).tolist()
+
+
 @pytest.mark.parametrize("crowd", [1000, 1])
 def test_removed_passages_match_a_scan_of_all_windows(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CROWD", crowd)
