@@ -7,12 +7,8 @@ first-seen type is a min-by over (log time, ordinal), which a late row can still
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
 def topic_stats_stream(messages: DataFrame) -> DataFrame:
@@ -23,39 +19,19 @@ def topic_stats_stream(messages: DataFrame) -> DataFrame:
         F.min_by("msg_type", F.struct("log_time_ns", "ordinal")).alias("first_type"))
 
 
-RUN_STATE = ("job string, wall_s double, ids array<long>, files array<string>, "
-             "ok_files array<string>, upload_s double")
-RUN_OUTPUT = ("run_id string, job string, n_files long, n_failed long, upload_s double, "
-              "wall_s double, idle_s double")
-
-
-def _advance_run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        job, wall, ids, files, ok_files, upload = state.get
-        ids, files, ok_files = set(ids), set(files), set(ok_files)
-    else:
-        job, wall, ids, files, ok_files, upload = None, None, set(), set(), set(), 0.0
-    for batch in batches:
-        for row in batch.itertuples(index=False):
-            if row.transfer_id in ids:
-                continue
-            ids.add(row.transfer_id)
-            job = job or row.job
-            wall = row.wall_s
-            files.add(row.src_path)
-            if row.status == "ok":
-                ok_files.add(row.src_path)
-            upload += float(row.elapsed_s)
-    state.update((job, wall, sorted(ids), sorted(files), sorted(ok_files), upload))
-    idle = max((wall or 0.0) - upload, 0.0) if wall is not None else None
-    yield pd.DataFrame([(key[0], job, len(files), len(files - ok_files), upload, wall, idle)],
-                       columns=["run_id", "job", "n_files", "n_failed", "upload_s", "wall_s", "idle_s"])
-
-
-def transfer_report_stream(transfers: DataFrame) -> DataFrame:
-    """Per-run report updated as transfer rows arrive (one state entry per run)."""
+def transfer_files_stream(transfers: DataFrame) -> DataFrame:
+    """Running state of every file of a run, so that no row grows with its run; use update output mode."""
     rows = transfers.select(
         "run_id", "transfer_id", "job", "src_path", "status", "elapsed_s",
         ((F.unix_micros("run_finished_at") - F.unix_micros("run_started_at")) / F.lit(1e6)).alias("wall_s"))
-    return rows.groupBy("run_id").applyInPandasWithState(
-        _advance_run, RUN_OUTPUT, RUN_STATE, "update", GroupStateTimeout.NoTimeout)
+    return rows.dropDuplicates(["run_id", "transfer_id"]).groupBy("run_id", "src_path").agg(
+        F.max("job").alias("job"), F.max(F.col("status") == "ok").alias("any_ok"),
+        F.sum("elapsed_s").alias("secs"), F.max("wall_s").alias("wall_s"))
+
+
+def transfer_report(files: DataFrame) -> DataFrame:
+    """Per-run report of the latest state of its files."""
+    return files.groupBy("run_id").agg(
+        F.max("job").alias("job"), F.count(F.lit(1)).alias("n_files"), F.count_if(~F.col("any_ok")).alias("n_failed"),
+        F.sum("secs").alias("upload_s"), F.max("wall_s").alias("wall_s")).withColumn(
+        "idle_s", F.greatest(F.col("wall_s") - F.col("upload_s"), F.lit(0.0)))
