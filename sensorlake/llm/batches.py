@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 SPACE, WORD, MARK = 0, 1, 2
 _BLOCK = 1 << 18  # bytes hashed at a time; one longer token still fits in its own block
@@ -30,6 +35,29 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = 1 << 18) -> Iterator[
             total += size
         if first < batch.num_rows:
             yield batch.slice(first)
+    batch = None
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give unused memory back to the system. Python workers live on after a task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
+@F.arrow_udf(BinaryType())
+def packed(texts: pa.Array) -> pa.Array:
+    """Texts compressed one by one, for steps that move whole texts between tasks. Nulls stay null."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([None if t is None else pack(t.encode()) for t in texts.to_pylist()], pa.binary())
+
+
+def unpacked(texts: Iterable[bytes | None]) -> Iterator[bytes | None]:
+    """The UTF-8 bytes of packed texts."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (None if t is None else unpack(t) for t in texts)
 
 
 def _offsets(column: pa.Array) -> np.ndarray:
@@ -133,3 +161,9 @@ def word_table(is_word: str) -> bytes:
     """Translation table that lower-cases A-Z and turns ASCII bytes outside `is_word` into spaces."""
     keep = set(is_word.encode()) | set(range(128, 256))
     return bytes(b if b in keep else 32 for b in bytes(range(256)).lower())
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """A column name beginning with `name` that `df` doesn't have."""
+    taken = {c.lower() for c in df.columns}
+    return next(n for n in (name + "_" * k for k in range(len(taken) + 1)) if n.lower() not in taken)

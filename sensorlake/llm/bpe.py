@@ -140,6 +140,7 @@ def _encode_texts(texts: DataFrame, ranks: str, *keys: str) -> DataFrame:
             ids = [encode_text(text.as_py(), ranks).astype("<u4").tobytes() for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([*(batch[k] for k in keys), pa.array(ids, pa.binary())],
                                              names=[*keys, "token_ids"])
+        load_encoding.cache_clear()  # reused workers would keep the tables
 
     types = ", ".join(f"{k} {texts.schema[k].dataType.simpleString()}" for k in keys)
     return texts.select(*keys, "text").mapInArrow(run, f"{types}, token_ids binary")
@@ -161,6 +162,7 @@ def decode(encoded: DataFrame, ranks: str, ids_col: str = "token_ids", out_col:
             names = [n for n in batch.schema.names if n != out_col]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[n] for n in names), pa.array(texts, pa.binary())], names=[*names, out_col])
+        load_encoding.cache_clear()
 
     names = [n for n in encoded.columns if n != out_col] + [out_col]
     return encoded.mapInArrow(run, ", ".join(f"`{n}` {types[n].dataType.simpleString()}" for n in names))

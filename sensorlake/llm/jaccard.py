@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from sensorlake.llm.batches import mix, slices
+from sensorlake.llm.batches import mix, slices, unused_name
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.shingles import shingle_sets
 from sensorlake.session import checkpoint_dir
@@ -99,8 +99,8 @@ def join_split(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
 
     The second key has few values, which compress well in the shuffle.
     """
-    second = F.pmod(F.xxhash64(key), F.lit(2))
-    return left.withColumn("_k", second).join(right.withColumn("_k", second), [key, "_k"], how).drop("_k")
+    second, name = F.pmod(F.xxhash64(key), F.lit(2)), unused_name(left, "second_key")
+    return left.withColumn(name, second).join(right.withColumn(name, second), [key, name], how).drop(name)
 
 
 def links_among(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
@@ -215,10 +215,9 @@ def one_of_each_group(docs: DataFrame, words: int = 5, similarity: str | float =
     Of rows that repeat an id one stays. Rows without an id all stay.
     """
     groups = similar_groups(docs, words, similarity, id_col, text_col)
-    kept = groups.filter(F.col("component_id") == F.col(id_col)).select(F.col(id_col).alias("_id")).distinct()
-    rows = docs.withColumn("_id", F.col(id_col)).withColumn("_k", F.xxhash64("_id"))
-    rows = rows.join(kept.withColumn("_k", F.xxhash64("_id")), ["_id", "_k"], "left_semi").dropDuplicates(["_id", "_k"])
-    return rows.drop("_id", "_k").unionByName(docs.filter(F.col(id_col).isNull()))
+    kept = groups.filter(F.col("component_id") == F.col(id_col)).select(id_col).distinct()
+    rows = join_split(docs, kept, id_col, "left_semi").select(*docs.columns).dropDuplicates([id_col])
+    return rows.unionByName(docs.filter(F.col(id_col).isNull()))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,12 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from sensorlake.llm.batches import byte_classes, mix, slices, span_hashes, text_bytes, token_bounds
+from sensorlake.llm.batches import byte_classes, mix, slices, span_hashes, text_bytes, token_bounds, unused_name
 from sensorlake.session import checkpoint_dir
 
 BUCKETS = 10_000
 MAX_TARGET_DOCS = 20_000
-_KEY = "_importance"
 _REPEATED = 0  # the bucket of every n-gram of three tokens that its text holds earlier
 _CLASSES = byte_classes("09azAZ", marks="!/:@[`{~")
 
@@ -139,8 +138,10 @@ def resample(docs: DataFrame, target: Target, k: int | None = None, id_col: str
     checkpoint_dir(spark)
     importance = log_importance(F.col(text_col), target.ratio)
     uniform = (F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    keyed = docs.withColumn(_KEY, F.struct(importance.alias("importance"), (-F.log(-F.log(uniform))).alias("noise")))
-    keys = keyed.select(F.col(id_col).alias("id"), F.col(f"{_KEY}.importance"), (F.col(f"{_KEY}.importance") + F.col(f"{_KEY}.noise")).alias("key"))
+    drawn = unused_name(docs, "importance")
+    keyed = docs.withColumn(drawn, F.struct(importance.alias("importance"), (-F.log(-F.log(uniform))).alias("noise")))
+    total = F.col(f"{drawn}.importance") + F.col(f"{drawn}.noise")
+    keys = keyed.select(F.col(id_col).alias("id"), F.col(f"{drawn}.importance"), total.alias("key"))
     keys = keys.checkpoint()
     if k is None:
         sure = keys.join(F.broadcast(target.ids), "id", "left_semi").agg(F.percentile("importance", F.lit(0.001)))
@@ -151,7 +152,7 @@ def resample(docs: DataFrame, target: Target, k: int | None = None, id_col: str
     if k >= keys.count():
         return docs
     least = kth_largest(keys.select("key"), k)
-    return keyed.filter(F.col(f"{_KEY}.importance") + F.col(f"{_KEY}.noise") >= least).drop(_KEY)
+    return keyed.filter(total >= least).drop(drawn)
 
 
 def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.batches import mix, prefix_sums, slices, span_hashes, text_bytes
+from sensorlake.llm.batches import mix, packed, prefix_sums, slices, span_hashes, text_bytes, unpacked, unused_name
 from sensorlake.llm.jaccard import join_split
 from sensorlake.llm.suffixes import same_as_previous, suffix_array
 from sensorlake.session import checkpoint_dir
@@ -174,8 +174,8 @@ def cut_regions(docs: DataFrame, unclear: DataFrame, length: int) -> DataFrame:
         crowd, count = [], 0
         for batch in slices(batches):
             out: list[tuple] = []
-            for doc, text, parts in zip(*(batch[c].to_pylist() for c in ("doc", "text", "parts"))):
-                text = text.encode()
+            texts = unpacked(batch["text"].to_pylist())
+            for doc, text, parts in zip(batch["doc"].to_pylist(), texts, batch["parts"].to_pylist()):
                 for part in parts:
                     anchor, start, windows = part["anchor"], part["start"], part["windows"]
                     region = text[start:start + windows + length - 1]
@@ -199,7 +199,8 @@ def cut_regions(docs: DataFrame, unclear: DataFrame, length: int) -> DataFrame:
                                           names=["anchor", "doc", "start", "region", "window", "windows"])
 
     types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int32()]
-    return join_split(docs, wanted, "doc").select("doc", "text", "parts").mapInArrow(
+    texts = docs.select("doc", packed("text").alias("text"))
+    return join_split(texts, wanted, "doc").select("doc", "text", "parts").mapInArrow(
         run, "anchor long, doc long, start int, region binary, window long, windows int")
 
 
@@ -228,8 +229,8 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
 
 
 def mark_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text",
-                 whole_characters: bool = False) -> DataFrame:
-    """Every row of `docs` with a struct column `repeats`: n_bytes, n_removed, n_spans and the bytes kept.
+                 whole_characters: bool = False, out_col: str = "repeats") -> DataFrame:
+    """Every row of `docs` with a struct column `out_col`: n_bytes, n_removed, n_spans and the bytes kept.
 
     A byte of the text goes if a string of `length` bytes around it also starts earlier: in a row of
     smaller id, or further ahead in the same text. Rows without an id come before
@@ -238,17 +239,19 @@ def mark_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", tex
     as do equal texts without an id. With `whole_characters`, characters of
     which only a part would go are kept.
     """
+    if out_col in docs.columns:
+        raise ValueError(f"the documents already have a column {out_col}; name another one in out_col")
     checkpoint_dir(docs.sparkSession)
     no_id = F.lit(-(1 << 63)) + F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1))
     key = F.coalesce(F.col(id_col).cast("long"), no_id)
     spans = (repeated_windows(docs.select(key.alias("doc"), F.coalesce(text_col, F.lit("")).alias("text")), length)
-             .groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("_spans")))
+             .groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
 
-    @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+    @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary, text string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
-        for text, found in zip(texts, spans):
-            text = (text.as_py() or "").encode()
+        for whole, found in zip(unpacked(texts.to_pylist()), spans):
+            text = whole or b""
             change = np.zeros(len(text) + length + 1, np.int32)
             for span in found.as_py() or ():
                 change[span["start"]] += 1
@@ -259,13 +262,17 @@ def mark_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", tex
                 heads = np.flatnonzero(data & 0xC0 != 0x80)
                 gone = np.repeat(np.logical_and.reduceat(gone, heads), np.diff(np.r_[heads, len(text)]))
             out.append((len(text), int(gone.sum()), int((np.diff(np.r_[False, gone].astype(np.int8)) == 1).sum()),
-                        data[~gone].tobytes()))
-        columns = zip(*out) if out else ((),) * 4
-        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(),) * 3 + (pa.binary(),))],
-                                          names=["n_bytes", "n_removed", "n_spans", "kept"])
-
-    marked = join_split(docs.withColumn("_doc", key), spans.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    return marked.withColumn("repeats", cut(F.col(text_col), F.col("_spans"))).drop("_doc", "_spans")
+                        data[~gone].tobytes(), whole))
+        columns, types = zip(*out) if out else ((),) * 5, (pa.int64(),) * 3 + (pa.binary(), pa.string())
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                          names=["n_bytes", "n_removed", "n_spans", "kept", "text"])
+
+    key_col, spans_col, result = (unused_name(docs, name) for name in ("key", "spans", "result"))
+    moved = docs.withColumn(key_col, key).withColumn(text_col, packed(text_col))
+    marked = join_split(moved, spans.toDF(key_col, spans_col), key_col, "left").withColumn(result, cut(text_col, spans_col))
+    repeats = F.struct(*[F.col(f"{result}.{c}") for c in ("n_bytes", "n_removed", "n_spans", "kept")])
+    return marked.select(*[F.col(f"{result}.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
+                         repeats.alias(out_col))
 
 
 def passage_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,3 +126,18 @@ def test_texts_without_ids_do_not_share_their_repeats(spark):
     rows = [(None, one + two + one), (None, other), (1, two + other)]
     found = repeats.mark_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 40).collect()
     assert {r.text: r.repeats.n_removed for r in found} == {rows[0][1]: 60, other: 0, rows[2][1]: 151}
+
+
+def test_columns_of_any_name_survive(spark):
+    """Columns named like those that the steps add on their way."""
+    text = "one passage that is long enough to count as a repeat of itself"
+    names = ["doc_id", "text", "_k", "_id", "key", "spans", "result", "second_key", "importance", "component_id"]
+    rows = [(i, f"{i} {text}", *range(i, i + 8)) for i in range(3)]
+    docs = spark.createDataFrame(rows, names)
+    marked = repeats.mark_repeats(docs, 40, out_col="found")
+    assert marked.columns == [*names, "found"]
+    assert sorted(map(tuple, marked.drop("found").collect())) == rows
+    assert [r[0] for r in marked.orderBy("doc_id").select("found.n_removed").collect()] == [0, len(text) + 1, len(text) + 1]
+    assert [tuple(r) for r in jaccard.one_of_each_group(docs, 3).collect()] == rows[:1]
+    with pytest.raises(ValueError):
+        repeats.mark_repeats(marked, 40, out_col="found")
