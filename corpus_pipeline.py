@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import bpe, decontamination, jaccard, quality, repeats
+from sensorlake.llm.batches import unused_name
 from sensorlake.session import work_dir
 
 
@@ -21,8 +22,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 100 bytes or more that stands earlier in the corpus."""
-    text = F.when(F.col("text").isNotNull(), F.col("repeats.kept").cast("string"))
-    marked = repeats.mark_repeats(docs, whole_characters=True).withColumn("text", text)
+    found = unused_name(docs, "repeats")
+    text = F.when(F.col("text").isNotNull(), F.col(f"{found}.kept").cast("string"))
+    marked = repeats.mark_repeats(docs, whole_characters=True, out_col=found).withColumn("text", text)
     return marked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
