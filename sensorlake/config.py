@@ -5,6 +5,8 @@ from __future__ import annotations
 # Roots under which the listing and the export tables name their files.
 RECORDINGS_ROOT = "file:/fleet/recordings/"
 EXPORTS_ROOT = "file:/fleet/exports/"
+# Where vehicles drop their files before they are sorted into recordings.
+INCOMING_ROOT = "file:/fleet/incoming/"
 
 # Directory holding compressed copies staged for upload; never a recording of its own.
 STAGING_DIR = "compressed_rosbags"

@@ -50,17 +50,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def merge_into_messages(spark: SparkSession, clean: DataFrame, table_path: str) -> int:
     """Append rows whose (file, ordinal) the table lacks; a rerun or resumed run adds nothing.
 
+    Only the partitions of recordings that have rows to add are compared.
     Each append is one job commit, so a stopped run leaves no partial rows behind.
     Returns the number of rows appended.
     """
-    if path_exists(spark, table_path):
-        existing = spark.read.parquet(table_path).select("file", "ordinal")
-        new = clean.join(existing, ["file", "ordinal"], "left_anti")
-    else:
-        new = clean
     staged = work_dir(spark, "ingest-stage")
-    new.write.mode("overwrite").parquet(staged)
+    clean.write.parquet(staged)
     added = spark.read.parquet(staged)
+    if path_exists(spark, table_path):
+        stored = spark.read.schema(clean.schema).parquet(table_path).select("recording", "file", "ordinal")
+        touched = joins.broadcast_if_small(added.select("recording").distinct())
+        new = added.join(stored.join(touched, "recording", "left_semi"), ["file", "ordinal"], "left_anti")
+        new.select(*clean.columns).write.parquet(f"{staged}-new")
+        added = spark.read.parquet(f"{staged}-new")
     count = added.count()
     # Range partitions split a file holding a large share of the rows across several tasks.
     (added.repartitionByRange("recording", "file", "ordinal").sortWithinPartitions("recording", "file", "ordinal")

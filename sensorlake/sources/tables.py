@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "messages", "log_files", "manifests", "export_manifests", "trajectory_files",
     "calibration_files", "transform_files", "asset_ledgers", "label_registry",
-    "transfers", "export_rules", "merge_profiles", "label_taxonomy",
+    "transfers", "export_rules", "merge_profiles", "label_taxonomy", "raw_files",
 )
 
 
