@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import pointclouds as pc
+from sensorlake.operators import sweeps
 from sensorlake.operators import sync
 from sensorlake.operators import topics
-from sensorlake.sources import listing
+from sensorlake.plans.labelling import ExportTree
+from sensorlake.sources import documents, listing
 from sensorlake.sources.tables import Tables
 
 
@@ -80,6 +82,18 @@ def tf_static_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pc.decode_tf_static(Tables(spark, tables_dir).messages)
 
 
+def sequence_point_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Voxel map of every exported sequence, its sweeps placed along the ego trajectory."""
+    e = ExportTree(spark, tables_dir)
+    return sweeps.sequence_point_maps(e.t.messages, e.sequences, e.poses)
+
+
+def lidar_camera_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the lidar's points each placed camera of a sequence sees."""
+    e = ExportTree(spark, tables_dir)
+    return sweeps.lidar_camera_coverage(e.t.messages, e.sequences, e.rigs, documents.image_sizes(e.t.calibration_files))
+
+
 def export_tree_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every file the export of the complete recordings would write, with its size in bytes."""
     from pyspark.sql import functions as F

@@ -80,6 +80,14 @@ def scan_calibrations(calibration_files: DataFrame, root: str = config.EXPORTS_R
         number(F.get(d, 4)).alias("k3"))
 
 
+def image_sizes(calibration_files: DataFrame, root: str = config.EXPORTS_ROOT) -> DataFrame:
+    """(dataset, sequence, camera, width, height): image sizes in pixels that the calibrations name."""
+    doc = F.from_json(yaml_to_json("content"), "image_width string, image_height string")
+    return exports.with_sequence(calibration_files, root).select(
+        "dataset", "sequence", F.element_at(paths.path_parts(paths.strip_root("path", root)), -2).alias("camera"),
+        doc["image_width"].try_cast("int").alias("width"), doc["image_height"].try_cast("int").alias("height"))
+
+
 EDGE_FIELDS = ("x", "y", "z", "qx", "qy", "qz", "qw")
 
 
