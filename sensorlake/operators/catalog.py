@@ -154,3 +154,36 @@ def recording_summary(logs: DataFrame, messages: DataFrame) -> DataFrame:
         F.coalesce("listed_bytes", F.lit(0)).cast("long").alias("listed_bytes"),
         F.coalesce("n_messages", F.lit(0)).alias("n_messages"),
         F.coalesce("topics", F.array().cast("array<string>")).alias("topics"))
+
+
+STAGES = ("complete", "exported", "registered", "labelled", "backed_up")
+
+
+def recording_lifecycle(completeness: DataFrame, expected: DataFrame, sequences: DataFrame,
+                        label_registry: DataFrame, backups: DataFrame) -> DataFrame:
+    """How far every recording has come, and the first stage that it still waits for.
+
+    Each stage is judged by itself: all splits arrived, all expected splits exported, dataset
+    registered, a sample for each of its sequences, everything backed up.
+    """
+    names = expected.select("recording", paths.base_name("rel_path").alias("name")).distinct()
+    sources = sequences.select(F.col("dataset").alias("recording"), F.explode("rosbags").alias("name")).distinct()
+    exported = (names.join(sources.withColumn("found", F.lit(True)), ["recording", "name"], "left")
+                .groupBy("recording").agg(F.count("*").alias("n_names"), F.count("found").alias("n_found"))
+                .select("recording", (F.col("n_names") == F.col("n_found")).alias("exported")))
+    is_dataset = F.col("kind") == "dataset"
+    registered = label_registry.filter(is_dataset).select(F.col("dataset").alias("recording")).distinct()
+    samples = label_registry.filter(F.col("kind") == "sample").select("dataset", "sequence").distinct()
+    labelled = (sequences.select("dataset", "sequence").distinct()
+                .join(samples.withColumn("sample", F.lit(True)), ["dataset", "sequence"], "left")
+                .groupBy(F.col("dataset").alias("recording"))
+                .agg(F.count("*").cast("int").alias("n_sequences"), F.count("sample").cast("int").alias("n_labelled")))
+    out = (completeness.select("recording", "complete").join(exported, "recording", "left")
+           .join(registered.withColumn("registered", F.lit(True)), "recording", "left")
+           .join(labelled, "recording", "left")
+           .join(backups.select("recording", F.col("complete").alias("backed_up")), "recording", "left")
+           .fillna(0, ["n_sequences", "n_labelled"])
+           .withColumn("labelled", (F.col("n_sequences") > 0) & (F.col("n_sequences") == F.col("n_labelled")))
+           .fillna(False, list(STAGES)))
+    waiting = F.coalesce(*[F.when(~F.col(stage), stage) for stage in STAGES], F.lit("done"))
+    return out.select("recording", *STAGES, "n_sequences", "n_labelled", waiting.alias("next_step"))

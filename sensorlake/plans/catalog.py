@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import catalog as cat
 from sensorlake.operators import messages as msg
-from sensorlake.sources import listing
+from sensorlake.operators import transfers
+from sensorlake.sources import exports, listing
 from sensorlake.sources.tables import Tables
 
 
@@ -116,3 +117,11 @@ def topic_reach_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time gap or overlap between consecutive splits of each recording."""
     return msg.split_continuity(Tables(spark, tables_dir).messages)
+
+
+def recording_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each recording has come from arrival to backup, and what it waits for."""
+    t = Tables(spark, tables_dir)
+    return cat.recording_lifecycle(
+        recording_completeness(spark, tables_dir), listing.scan_recording_manifests(t.manifests),
+        exports.sequences(t.export_manifests), t.label_registry, transfers.backup_coverage(t.log_files, t.transfers))

@@ -15,6 +15,7 @@ from sensorlake.operators import files
 from sensorlake.operators import samples as smp
 from sensorlake.plans.labelling import ExportTree
 from sensorlake.plans.pipeline import path_exists, sample_documents
+from sensorlake.session import work_dir
 from sensorlake.sources.tables import Tables
 
 REGISTRY_COLUMNS = ("kind", "dataset", "sequence", "created_at")
@@ -75,6 +76,32 @@ def add_new_samples(spark: SparkSession, tables_dir: str, registry_path: str, ou
     return spark.read.parquet(registry_path).filter(F.col("kind") == "sample")
 
 
+def label_categories(label_taxonomy: DataFrame) -> DataFrame:
+    """One row with the taxonomy's `categories`: id, name and attribute names, in file order."""
+    schema = "categories array<struct<id:int,name:string,attributes:array<struct<name:string>>>>"
+    listed = F.transform(F.from_json("content", schema)["categories"], lambda c: F.struct(
+        c["id"].alias("id"), c["name"].alias("name"),
+        F.coalesce(c["attributes"]["name"], F.array().cast("array<string>")).alias("attributes")))
+    return label_taxonomy.select(listed.alias("categories")).limit(1)
+
+
+def label_registry_append(spark: SparkSession, tables_dir: str, out: str | None = None, n_runs: int = 2) -> DataFrame:
+    """Register new datasets and add new samples, `n_runs` times over, and return every row appended.
+
+    The registry, the datasets' settings and the samples are kept under `out`, by default a folder
+    of this run. Later runs find everything registered, so each entry comes once.
+    """
+    out = out or work_dir(spark, "label-registry")
+    tree = ExportTree(spark, tables_dir)
+    for _ in range(n_runs):
+        register_new_datasets(spark, tables_dir, f"{out}/registry", f"{out}/datasets", tree=tree)
+        add_new_samples(spark, tables_dir, f"{out}/registry", f"{out}/samples", tree=tree)
+    categories = F.broadcast(label_categories(Tables(spark, tables_dir).label_taxonomy))  # a single row
+    return (spark.read.parquet(f"{out}/registry")
+            .join(categories.withColumn("kind", F.lit("dataset")), "kind", "left")
+            .select("kind", "dataset", "sequence", "categories", "created_at"))
+
+
 def resources_document_parts(catalog: DataFrame, name: str = "fleet recordings") -> tuple[str, DataFrame, str]:
     """The resources document as a head, one text line per log (sorted), and a tail.
 
