@@ -11,14 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def plain_turns(conversations: DataFrame) -> DataFrame:
+    """(conv_id, turn, role, text) of every distinct turn; a null role is `unknown` and a null text empty."""
+    return conversations.filter("conv_id is not null").select(
+        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
+
+
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """(conv_id, n_turns) of the conversations that no other one continues; of equal ones the smallest id.
 
-    `turns` has conv_id, turn, role and text. Turns count by their order, not their number.
+    `turns` come from `plain_turns`. They count by their order, not their number.
     """
     in_order = Window.partitionBy("conv_id").orderBy("turn", "said")
-    said = turns.select("conv_id", "turn", F.xxhash64(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
-                        .alias("said"), F.hash("text", "role").alias("check"))
+    said = turns.select("conv_id", "turn", F.xxhash64("role", "text").alias("said"), F.hash("text", "role").alias("check"))
     placed = said.withColumn("n_turns", F.row_number().over(in_order))
     rolling = [F.bit_xor(F.xxhash64("n_turns", part)).over(in_order).alias(name)
                for part, name in (("said", "start"), ("check", "start_check"))]
@@ -31,7 +36,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 def render(role: Column, text: Column) -> Column:
     """One turn as a training text shows it."""
-    return F.concat(F.lit("<|"), F.coalesce(role, F.lit("unknown")), F.lit("|>\n"), F.coalesce(text, F.lit("")), F.lit("\n"))
+    return F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("\n"))
 
 
 def format_chats(conversations: DataFrame) -> DataFrame:
@@ -40,9 +45,8 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     Repeated rows count once. Rows without a conversation id are left out. A null role is shown
     as `unknown`, a null text as an empty one, and turns without a number come first.
     """
-    turns = conversations.select("conv_id", "turn", "role", "text").filter("conv_id is not null").distinct()
-    order = F.struct("turn", F.xxhash64(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))).alias("said"),
-                     render(F.col("role"), F.col("text")).alias("shown"))
+    turns = plain_turns(conversations)
+    order = F.struct("turn", F.xxhash64("role", "text").alias("said"), render(F.col("role"), F.col("text")).alias("shown"))
     return (turns.join(maximal_conversations(turns), "conv_id").groupBy("conv_id", "n_turns")
             .agg(F.array_join(F.sort_array(F.collect_list(order)).getField("shown"), "").alias("text")))
 

@@ -59,10 +59,13 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
 
 
 class Matcher:
-    """Searches texts for a block of items given as (id, plain text)."""
+    """Searches texts for a block of items given as (id, plain text).
+
+    Items and texts get a space at both ends, so an item is not found inside a longer word.
+    """
 
     def __init__(self, items: list[tuple[object, str]], piece_chars: int):
-        self.items = [(key, text, len(text) // piece_chars) for key, text in items if text]
+        self.items = [(key, f" {text} ", len(text) // piece_chars) for key, text in items if text]
         places: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, edits) in enumerate(self.items):
             for offset, piece in pieces(text, edits):
@@ -78,6 +81,7 @@ class Matcher:
         windows: dict[int, list[list[int]]] = {}
         if not self.items:
             return
+        text = f" {text} "
         for last, (size, where) in self.automaton.iter(text):
             for number, offset in where:
                 _, item, edits = self.items[number]
@@ -95,7 +99,7 @@ class Matcher:
                 (distance, max(0, a) + end) for a, b in seen
                 for distance, end in (best_match(item, text[max(0, a):b]),))
             if found[0] <= edits:
-                yield key, *found
+                yield key, found[0], max(found[1] - 2, 0)  # without the spaces around text and item
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -106,7 +110,8 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     Texts are compared as lower-case words. `end_char` counts the characters (UTF-8 bytes) of
     that form up to the end of the best occurrence. Null or wordless texts and items match
     nothing. Repeated rows are reported once each. Items are searched in blocks, with one pass
-    over the documents for each, so any number of them fits in memory.
+    over the documents for each. All items pass through Spark's driver, which holds them while
+    the plan is made, so they must fit there.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     tests = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).filter("text is not null")

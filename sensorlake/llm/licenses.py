@@ -47,7 +47,7 @@ FREEDOM = {
 TAG = "spdx-license-identifier:"
 _WORDS = word_table("0123456789abcdefghijklmnopqrstuvwxyz")
 _BINDING = {"or": 1, "and": 2, "with": 3}
-_TERM = re.compile(r"[()]|[a-z0-9.+:-]*[a-z0-9+]")
+_TERM = re.compile(r"[()]|[a-z0-9.+:-]*[a-z0-9+]", re.IGNORECASE | re.ASCII)
 
 
 def freedom(label: str) -> float:
@@ -56,10 +56,10 @@ def freedom(label: str) -> float:
                default=(0, 0.0))[1]
 
 
-def evaluate(expression: str) -> tuple[set[str], float] | None:
-    """Licence names in an expression and its freedom; None if it is malformed.
+def evaluate(text: str, start: int = 0, end: int | None = None) -> tuple[set[str], float] | None:
+    """Licence names in the expression that begins at `start`, and its freedom; None if it is malformed.
 
-    Reading stops where two names follow each other, which is where prose goes on.
+    Reading stops at `end`, or where two names follow each other, which is where prose goes on.
     """
     values: list[tuple[set[str], float]] = []
     waiting: list[str] = []
@@ -74,7 +74,8 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
         return True
 
     name_expected = True
-    for term in _TERM.findall(expression.lower()):
+    for match in _TERM.finditer(text, start, len(text) if end is None else end):
+        term = match[0].lower()
         if term == "(" and name_expected:
             waiting.append(term)
         elif term == ")" and not name_expected:
@@ -141,17 +142,22 @@ def examine(text: str, automaton: ahocorasick.Automaton, tags: ahocorasick.Autom
     words = plain_words(text, _WORDS)
     joined = f" {b' '.join(words).decode('latin-1')} "
     places, base_labels, labels, freedoms = [], set(), set(), []
+    at, word = 0, -1  # how many words begin before `at`, less one
     for last, phrase in automaton.iter(joined):
         if phrase in base:
-            places.append(joined.count(" ", 0, last - len(phrase)) - 1)
+            start = last - len(phrase)
+            word += joined.count(" ", at, start) - joined.count(" ", start, at)
+            at = start
+            places.append(word)
             base_labels.add(base[phrase])
         label = base.get(phrase) or notices[phrase]
         labels.add(label)
         freedoms.append(freedom(label))
-    lower = text.lower()
+    lower, line_end = text.lower(), -1
     for last, _ in tags.iter(lower):
-        line = lower[last + 1:].split("\n", 1)[0]
-        if found := evaluate(line):
+        if line_end < last:
+            line_end = lower.find("\n", last) % (len(lower) + 1)  # the last line ends with the text
+        if found := evaluate(lower, last + 1, line_end):
             labels |= found[0]
             freedoms.append(found[1])
     return (len(words), len(places), min(places, default=None), max(places, default=None),

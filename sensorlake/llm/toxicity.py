@@ -51,7 +51,7 @@ def word_features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np
     opens = first_of_row | np.r_[False, ~is_word[:-1]][:len(rows)]
     sentences = np.cumsum(opens) - 1
     begin = starts[opens]
-    spans = (begin, np.r_[begin[1:], len(data)][:len(begin)])
+    spans = (begin, np.minimum(np.r_[begin[1:], len(data)][:len(begin)], offsets[rows[opens] + 1]))
     starts, ends, rows, sentences = (x[is_word] for x in (starts, ends, rows, sentences))
     hashes = span_hashes(data, starts, ends, *(np.minimum(starts + stem, ends) for stem in STEMS))
     for stem, hashed in zip((0, *STEMS), hashes):
@@ -115,7 +115,10 @@ def choose_features(rows: DataFrame, max_features: int = MAX_FEATURES) -> np.nda
 
 
 def fit(rows: DataFrame, max_features: int = MAX_FEATURES, steps: int = 400) -> Model:
-    """Train sentence weights so that the noisy-or of sentence scores matches document labels."""
+    """Train sentence weights so that the noisy-or of sentence scores matches document labels.
+
+    Only the `max_features` clearest features get a weight.
+    """
     buckets = choose_features(rows, max_features)
     if not len(buckets):
         return Model(buckets, np.zeros(0), 0.0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -51,6 +51,15 @@ def test_toxicity_learns_from_document_labels_and_finds_the_sentence(spark):
     assert all(r.offending == ["you grobnik you."] for r in found if r.doc_id % 4 == 0)
 
 
+def test_blamed_sentences_end_with_their_text(spark):
+    # Made-up documents: "grobnik" stands for an insult.
+    rows = [(i, "you grobnik" if i % 4 == 0 else '((("quiet words here"', int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(1)
+    model = toxicity.fit(toxicity.training_rows(table, table, F.lit(True), "doc_id", "text", "toxic", 1000))
+    found = toxicity.score(table, model).collect()
+    assert {tuple(r.offending) for r in found} == {(), ("you grobnik",)}
+
+
 def test_toxicity_without_labels_scores_zero(odd, spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.fit(toxicity.training_rows(odd, none, F.lit(True), "doc_id", "text", "toxic", 10))
@@ -86,6 +95,12 @@ def test_items_are_found_with_a_few_edits_and_in_any_block(spark):
         assert sorted(r.doc_id for r in decontamination.without_items(docs, items, block_chars=block).collect()) == [3, 4]
 
 
+def test_items_are_not_found_inside_words():
+    matcher = decontamination.Matcher([(1, "cat"), (2, "a dog")], 16)
+    assert list(matcher.search("concatenate data dogs")) == []
+    assert sorted(matcher.search("a dog or a cat")) == [(1, 0, 14), (2, 0, 5)]
+
+
 def test_edited_items_that_repeat_their_words_are_found():
     item = " ".join(["row row row your boat gently down the stream"] * 4)
     matcher = decontamination.Matcher([(1, item)], 16)
@@ -112,6 +127,26 @@ def test_licence_phrases_are_counted_by_word(spark):
     assert (found[3].n_base, found[3].base_labels, found[3].labels) == (0, "", "isc")
 
 
+def test_licence_places_match_a_plain_search():
+    """Random words, with phrases that overlap, against a search at every word."""
+    rng = np.random.default_rng(4)
+    base = {"a b": "x", "b": "y", "b a b c": "z"}
+    automaton, tags = licenses.phrase_automaton(base), licenses.phrase_automaton([licenses.TAG])
+    for _ in range(100):
+        words = rng.choice(list("abc"), rng.integers(0, 30)).tolist()
+        places = [i for i in range(len(words)) for phrase in base if words[i:i + len(phrase.split())] == phrase.split()]
+        found = licenses.examine(" ".join(words), automaton, tags, base, {})
+        assert found[:4] == (len(words), len(places), min(places, default=None), max(places, default=None))
+
+
+@pytest.mark.parametrize("notice", ["under the mit license, ", "SPDX-License-Identifier: MIT OR ISC ; ", "SPDX-License-Identifier: MIT\n"])
+def test_long_texts_of_notices_take_little_time(spark, notice):
+    table = spark.createDataFrame([(1, notice * (4_000_000 // len(notice)))], "doc_id long, text string")
+    start = time.monotonic()
+    assert "mit" in licenses.scan(table).first().labels
+    assert time.monotonic() - start < 60
+
+
 def test_url_rules_and_templates(spark):
     rows = [(1, "http://WWW.Example.com/en/1?x"), (2, "http://a.example.com/en/2"), (3, "http://x.net/es/3"),
             (4, "http://x.net/de/3"), (5, None), (6, "no scheme"), (7, "http://notexample.com"), (8, "http://com/")]
@@ -125,10 +160,11 @@ def test_url_rules_and_templates(spark):
 def test_snapshots_of_longer_conversations_go(spark):
     # Made-up chat turns.
     rows = [("a", 1, "user", "hi"), ("b", 1, "user", "hi"), ("b", 2, "bot", "yo"), ("b", 2, "bot", "yo"), ("c", 5, "user", "hi"),
-            ("c", 9, "bot", "yo"), ("d", 1, "user", "yo"), ("e", 1, None, None), (None, 1, "user", "x")]
+            ("c", 9, "bot", "yo"), ("d", 1, "user", "yo"), ("e", 1, None, None), (None, 1, "user", "x"), ("f", 1, "user", None), ("g", 1, "user", ""), ("h", 1, "user", None), ("h", 2, "bot", "b")]
     table = spark.createDataFrame(rows, "conv_id string, turn int, role string, text string")
     found = {r.conv_id: r.text for r in chats.format_chats(table).collect()}
-    assert found == {"b": "<|user|>\nhi\n<|bot|>\nyo\n", "d": "<|user|>\nyo\n", "e": "<|unknown|>\n\n"}
+    assert found == {"b": "<|user|>\nhi\n<|bot|>\nyo\n", "d": "<|user|>\nyo\n", "e": "<|unknown|>\n\n",
+                     "h": "<|user|>\n\n<|bot|>\nb\n"}
 
 
 def test_quality_sample_keeps_good_text_and_all_columns(spark):
