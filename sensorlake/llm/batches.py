@@ -11,7 +11,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StringType
 
 SPACE, WORD, MARK = 0, 1, 2
 _BLOCK = 1 << 18  # bytes hashed at a time; one longer token still fits in its own block
@@ -60,6 +60,11 @@ def unpacked(texts: Iterable[bytes | None]) -> Iterator[bytes | None]:
     return (None if t is None else unpack(t) for t in texts)
 
 
+@F.arrow_udf(StringType())
+def unpacked_text(texts: pa.Array) -> pa.Array:
+    return pa.array(unpacked(texts.to_pylist()), pa.binary()).cast(pa.string())
+
+
 def _offsets(column: pa.Array) -> np.ndarray:
     if not len(column):
         return np.zeros(1, np.int64)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from sensorlake.llm.batches import mix, slices, unused_name
+from sensorlake.llm.batches import mix, packed, slices, unpacked_text, unused_name
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.shingles import shingle_sets
 from sensorlake.session import checkpoint_dir
@@ -216,7 +216,11 @@ def one_of_each_group(docs: DataFrame, words: int = 5, similarity: str | float =
     """
     groups = similar_groups(docs, words, similarity, id_col, text_col)
     kept = groups.filter(F.col("component_id") == F.col(id_col)).select(id_col).distinct()
-    rows = join_split(docs, kept, id_col, "left_semi").select(*docs.columns).dropDuplicates([id_col])
+    # Whole texts move, so they are packed. Copies of an id are dropped where the join has brought them together.
+    second, key = F.pmod(F.xxhash64(id_col), F.lit(2)), unused_name(docs, "second_key")
+    moved = docs.withColumn(key, second).withColumn(text_col, packed(text_col))
+    rows = moved.join(kept.withColumn(key, second), [id_col, key], "left_semi").dropDuplicates([id_col, key])
+    rows = rows.withColumn(text_col, unpacked_text(text_col)).select(*docs.columns)
     return rows.unionByName(docs.filter(F.col(id_col).isNull()))
 
 
