@@ -47,13 +47,15 @@ def release_memory() -> None:
         trim(0)
 
 
-@F.arrow_udf(BinaryType())
-def packed(texts: pa.Array) -> pa.Array:
+def pack_texts(texts: pa.Array) -> pa.Array:
     """Texts compressed one by one, for steps that move whole texts between tasks. Nulls stay null."""
     pack = zstandard.ZstdCompressor(level=1).compress
     return pa.array([None if t is None else pack(t.encode()) for t in texts.to_pylist()], pa.binary())
 
 
+packed = F.arrow_udf(pack_texts, BinaryType())
+
+
 def unpacked(texts: Iterable[bytes | None]) -> Iterator[bytes | None]:
     """The UTF-8 bytes of packed texts."""
     unpack = zstandard.ZstdDecompressor().decompress

@@ -13,7 +13,7 @@ which keeps groups of near copies from being compared pair by pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from sensorlake.llm.batches import mix, packed, slices, unpacked_text, unused_name
+from sensorlake.llm.batches import mix, pack_texts, packed, slices, unpacked, unpacked_text, unused_name
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.shingles import shingle_sets
+from sensorlake.llm.tables import table_keeper
 from sensorlake.session import checkpoint_dir
 
 SKETCH_BUCKETS = 1 << 22
@@ -62,8 +63,18 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def set_profile(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each of a few buckets: two sets differ at least as much as their profiles."""
-    return np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=PROFILE).astype("<u4").tobytes()
+    """How many shingles fall into each of a few buckets: two sets differ at least as much as their profiles.
+
+    A count takes one byte, or four where one of the counts doesn't fit. Pairs carry two profiles, so size matters.
+    """
+    counts = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=PROFILE)
+    return counts.astype("u1" if counts.max(initial=0) < 256 else "<u4").tobytes()
+
+
+def profile_counts(profiles: pa.Array) -> np.ndarray:
+    """The counts of each profile, a row each."""
+    wide = [p if len(p) > PROFILE else np.frombuffer(p, "u1").astype("<u4").tobytes() for p in profiles.to_pylist()]
+    return np.frombuffer(b"".join(wide), "<u4").reshape(-1, PROFILE).astype(np.int64)
 
 
 def describe_sets(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
@@ -103,22 +114,27 @@ def join_split(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     return left.withColumn(name, second).join(right.withColumn(name, second), [key, name], how).drop(name)
 
 
-def links_among(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
+def links_among(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, similarity: Fraction,
+                keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity, after a look at their profiles."""
     top, bottom = similarity.numerator, similarity.denominator
 
     @F.arrow_udf(BooleanType())
     def may_link(left: pa.Array, right: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(c.to_pylist()), "<u4").reshape(-1, PROFILE).astype(np.int64) for c in (left, right))
+        x, y = profile_counts(left), profile_counts(right)
         return pa.array(np.minimum(x, y).sum(axis=1) * bottom >= np.maximum(x, y).sum(axis=1) * top)
 
     @F.arrow_udf(BooleanType())
     def link(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
-        for one, two in zip(left, right):
-            x, y = (np.frombuffer(s.as_py(), "<u8") for s in (one, two))
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(both * bottom >= (len(x) + len(y) - both) * top)
+        for low in range(0, len(left), 256):
+            pairs = list(zip(left[low:low + 256].to_pylist(), right[low:low + 256].to_pylist()))
+            texts = list({text for pair in pairs for text in pair})
+            whole = pa.RecordBatch.from_arrays([pa.array(unpacked(texts), pa.binary()).cast(pa.string())], names=["text"])
+            sets = dict(zip(texts, (found for part in slices([whole]) for found in shingle_sets(part["text"], words))))
+            for x, y in ((sets[one], sets[two]) for one, two in pairs):
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                out.append(both * bottom >= (len(x) + len(y) - both) * top)
         return pa.array(out, pa.bool_())
 
     def with_both(table: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -126,22 +142,22 @@ def links_among(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int,
             table = join_split(table, values.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
         return table
 
-    close = with_both(pairs, nodes, "profile").filter(may_link("profile_a", "profile_b")).select("a", "b").checkpoint()
+    close = keep(with_both(pairs, nodes, "profile").filter(may_link("profile_a", "profile_b")).select("a", "b"))
     wanted = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     owners = nodes.join(wanted, "node", "left_semi").select("node", "id")
 
-    def whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = list(shingle_sets(batch["text"], words))
+            found = shingle_sets(batch["text"], words)
             same = pa.array([set_key(s) == node for s, node in zip(found, batch["node"].to_pylist())], pa.bool_())
-            sets = pa.array([s.astype("<u8").tobytes() for s in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["node"], sets], names=["node", "shingles"]).filter(same)
+            yield pa.RecordBatch.from_arrays([batch["node"], pack_texts(batch["text"])], names=["node", "text"]).filter(same)
 
-    owners = owners.checkpoint()
+    owners = keep(owners)
     owned = docs.join(F.broadcast(owners), "id") if owners.count() <= MOST_SENT else join_split(docs, owners, "id")
-    sets = owned.select("node", "text").mapInArrow(whole_sets, "node long, shingles binary")
-    sets = sets.dropDuplicates(["node"]).checkpoint()
-    return with_both(close, sets, "shingles").filter(link("shingles_a", "shingles_b")).select("a", "b").checkpoint()
+    # Packed texts take a third of the room that their shingles would.
+    texts = owned.select("node", "text").mapInArrow(whole_texts, "node long, text binary")
+    texts = keep(texts.dropDuplicates(["node"]))
+    return keep(with_both(close, texts, "text").filter(link("text_a", "text_b")).select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, similarity: str | float = "0.8", id_col: str = "doc_id",
@@ -156,10 +172,10 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: str | float = "0
     checkpoint_dir(docs.sparkSession)
     similarity = Fraction(str(similarity))
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    described = describe_sets(docs, words, similarity).checkpoint()
-    nodes = (described.filter("n > 0 and id is not null").groupBy("node")
-             .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "n_rare", "profile", "pivots")])
-             .checkpoint())
+    keep = table_keeper(docs.sparkSession, "similar-groups")
+    described = keep(describe_sets(docs, words, similarity))
+    nodes = keep(described.filter("n > 0 and id is not null").groupBy("node")
+                 .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "n_rare", "profile", "pivots")]))
 
     top, both = similarity.numerator, similarity.numerator + similarity.denominator
 
@@ -170,33 +186,33 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: str | float = "0
     places = nodes.select("node", "n", "n_rare", F.posexplode("pivots").alias("at", "pivot"))
     # Most pivots are in one set only. They go first, by a count that moves little but the pivots.
     shared = places.groupBy("pivot").count().filter("count > 1").select("pivot")
-    meeting = join_split(places, shared, "pivot").checkpoint()
+    meeting = keep(join_split(places, shared, "pivot"))
     # may_meet() taken apart: each side bounds the sizes that partners can have. A set stays in a region
     # if its smallest set is not too large for it, and if some set there has enough left after the pivot.
     room = F.col("n") * similarity.denominator - F.col("at") * both
     regions = meeting.groupBy("pivot").agg(F.min(F.struct("n_rare", "node", "n", "at")).alias("leader"),
                                            F.min("n").alias("least_n"), F.max(room).alias("most_room"))
-    members = (join_split(meeting.drop("n_rare"), regions, "pivot")
-               .filter(((F.col("n") - F.col("at")) * both >= (F.col("n") + F.col("least_n")) * top)
-                       & (F.col("most_room") >= F.col("n") * top))
-               .select("pivot", "node", "n", "at", F.col("leader.node").alias("leader"),
-                       may_meet(F.col("n"), F.col("at"), F.col("leader.n"), F.col("leader.at")).alias("near_leader"))
-               .checkpoint())
+    members = keep(
+        join_split(meeting.drop("n_rare"), regions, "pivot")
+        .filter(((F.col("n") - F.col("at")) * both >= (F.col("n") + F.col("least_n")) * top)
+                & (F.col("most_room") >= F.col("n") * top))
+        .select("pivot", "node", "n", "at", F.col("leader.node").alias("leader"),
+                may_meet(F.col("n"), F.col("at"), F.col("leader.n"), F.col("leader.at")).alias("near_leader")))
     to_leader = (members.filter("near_leader and node <> leader")
                  .select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
-    links = links_among(to_leader, nodes, docs, words, similarity)
+    links = links_among(to_leader, nodes, docs, words, similarity, keep)
 
     near = connected_components(links)
     placed = join_split(members.drop("near_leader"), near, "node", "left")
     placed = placed.withColumn("group", F.coalesce("component", "node")).drop("component")
     heads = near.select(F.col("node").alias("leader"), F.col("component").alias("head"))
-    placed = join_split(placed, heads, "leader", "left").withColumn("head", F.coalesce("head", "leader")).checkpoint()
+    placed = keep(join_split(placed, heads, "leader", "left").withColumn("head", F.coalesce("head", "leader")))
     apart = placed.filter("group <> head").select("pivot", F.col("node").alias("a"), F.col("n").alias("m"),
                                                  F.col("at").alias("other_at"), F.col("group").alias("other"))
     rest = (join_split(apart, placed.filter(F.col("node") != F.col("leader")), "pivot")
             .filter((F.col("other") != F.col("group")) & may_meet(F.col("n"), F.col("at"), F.col("m"), F.col("other_at")))
             .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
-    links = links.unionByName(links_among(rest, nodes, docs, words, similarity))
+    links = links.unionByName(links_among(rest, nodes, docs, words, similarity, keep))
 
     groups = join_split(nodes.select("node", "id"), connected_components(links), "node", "left")
     groups = groups.withColumn("component", F.coalesce("component", "node"))

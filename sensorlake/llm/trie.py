@@ -11,15 +11,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.llm.tables import table_keeper
 from sensorlake.operators.windows import rank_in_group
-from sensorlake.session import work_dir
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _RUN = 10_000  # turns of one conversation hashed in one window
@@ -89,22 +88,6 @@ def joined_digests(rows: DataFrame, keys: Sequence[str], value: str, out: str) -
     return spread.mapInArrow(run, ", ".join([f"{k} long" for k in keys] + [f"{out} string"]))
 
 
-def table_keeper(spark: SparkSession, name: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that writes a DataFrame under the shared work folder and returns the stored table.
-
-    Unlike a checkpoint, a stored table has a known size. Estimates of a checkpoint come from its
-    plan, and over many rounds of joins they grow without bound.
-    """
-    folder, number = work_dir(spark, name), count()
-
-    def keep(df: DataFrame) -> DataFrame:
-        path = f"{folder}/{next(number)}"
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
-    return keep
-
-
 def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     """(id, *values): each value summed over the node and everything below it.
 

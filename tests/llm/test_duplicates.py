@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensorlake.llm import embeddings, jaccard, repeats
@@ -141,3 +142,9 @@ def test_columns_of_any_name_survive(spark):
     assert [tuple(r) for r in jaccard.one_of_each_group(docs, 3).collect()] == rows[:1]
     with pytest.raises(ValueError):
         repeats.mark_repeats(marked, 40, out_col="found")
+
+
+def test_profiles_of_any_size():
+    sets = [np.arange(n, dtype=np.uint64) << np.uint64(50) for n in (0, 5, 16_000, 20_000)]
+    counts = jaccard.profile_counts(pa.array([jaccard.set_profile(s) for s in sets]))
+    assert counts.sum(axis=1).tolist() == [0, 5, 16_000, 20_000]
