@@ -13,7 +13,7 @@ which keeps groups of near copies from being compared pair by pair.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql.types import BooleanType
 from sensorlake.llm.batches import mix, pack_texts, packed, slices, unpacked, unpacked_text, unused_name
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.shingles import shingle_sets
-from sensorlake.llm.tables import table_keeper
+from sensorlake.llm.tables import TableKeeper
 from sensorlake.session import checkpoint_dir
 
 SKETCH_BUCKETS = 1 << 22
@@ -115,7 +115,7 @@ def join_split(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
 
 
 def links_among(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, similarity: Fraction,
-                keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                keep: TableKeeper) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity, after a look at their profiles."""
     top, bottom = similarity.numerator, similarity.denominator
 
@@ -172,7 +172,7 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: str | float = "0
     checkpoint_dir(docs.sparkSession)
     similarity = Fraction(str(similarity))
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    keep = table_keeper(docs.sparkSession, "similar-groups")
+    keep = TableKeeper(docs.sparkSession, "similar-groups")
     described = keep(describe_sets(docs, words, similarity))
     nodes = keep(described.filter("n > 0 and id is not null").groupBy("node")
                  .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "n_rare", "profile", "pivots")]))
@@ -218,10 +218,9 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: str | float = "0
     groups = groups.withColumn("component", F.coalesce("component", "node"))
     lowest = groups.groupBy("component").agg(F.min("id").alias("component_id"))
     named = join_split(groups.select("node", "component"), lowest, "component").select("node", "component_id")
-    return join_split(described.select("id", "n", "node"), named, "node", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.when(F.col("id").isNotNull(), F.col("component_id"))).otherwise(F.col("id"))
-        .alias("component_id"))
+    component = F.when(F.col("n") > 0, F.when(F.col("id").isNotNull(), F.col("component_id"))).otherwise(F.col("id"))
+    return keep.last(join_split(described.select("id", "n", "node"), named, "node", "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id")))
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, similarity: str | float = "0.8", id_col: str = "doc_id",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sensorlake.llm.batches import mix, packed, prefix_sums, slices, span_hashes, text_bytes, unpacked, unused_name
 from sensorlake.llm.jaccard import join_split
 from sensorlake.llm.suffixes import same_as_previous, suffix_array
-from sensorlake.session import checkpoint_dir
+from sensorlake.llm.tables import TableKeeper
 
 GRAM = 24
 _BLOCK_BITS = 17
@@ -205,7 +205,7 @@ def cut_regions(docs: DataFrame, unclear: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
-    """(doc, start, windows): runs of window starts whose `length` bytes also start earlier, for (doc, text)."""
+    """(doc, spans): runs of window starts (start, windows) whose `length` bytes also start earlier, for (doc, text)."""
     by_context = Window.partitionBy("anchor").orderBy("context")
     whole = by_context.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     alike = by_context.rangeBetween(Window.currentRow, Window.currentRow)
@@ -215,17 +215,20 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         .alias("mixed"), (F.count("context").over(whole) > CROWD).alias("crowded"))
     known = F.col("context").isNull() | (F.col("first") < place)
     rows = (rows.withColumn("known", known).filter("known or mixed")
-            .select("known", "anchor", "doc", "start", "windows", "crowded").checkpoint())
-    regions = cut_regions(docs, rows.filter("not known"), length).checkpoint()
+            .select("known", "anchor", "doc", "start", "windows", "crowded"))
+    keep = TableKeeper(docs.sparkSession, "repeats")
+    rows = keep(rows)
+    regions = keep(cut_regions(docs, rows.filter("not known"), length))
     single = regions.filter("window is not null").select("anchor", "window", "doc", "start")
     firsts = single.groupBy("anchor", "window").agg(F.min(place).alias("first"))
     key = F.xxhash64("anchor", "window")
     later = (single.withColumn("k", key).join(firsts.withColumn("k", key), ["anchor", "window", "k"])
              .filter(F.col("first") < place).select("doc", "start", F.lit(1).alias("windows")))
     gone = ["doc", "start", "windows"]
-    return (rows.filter("known").select(*gone).unionByName(later)
-            .unionByName(regions.filter("region is null and window is null").select(*gone))
-            .unionByName(compare_stretches(regions.filter("region is not null"), length)))
+    found = (rows.filter("known").select(*gone).unionByName(later)
+             .unionByName(regions.filter("region is null and window is null").select(*gone))
+             .unionByName(compare_stretches(regions.filter("region is not null"), length)))
+    return keep.last(found.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
 
 
 def mark_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text",
@@ -241,11 +244,9 @@ def mark_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", tex
     """
     if out_col in docs.columns:
         raise ValueError(f"the documents already have a column {out_col}; name another one in out_col")
-    checkpoint_dir(docs.sparkSession)
     no_id = F.lit(-(1 << 63)) + F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1))
     key = F.coalesce(F.col(id_col).cast("long"), no_id)
-    spans = (repeated_windows(docs.select(key.alias("doc"), F.coalesce(text_col, F.lit("")).alias("text")), length)
-             .groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
+    spans = repeated_windows(docs.select(key.alias("doc"), F.coalesce(text_col, F.lit("")).alias("text")), length)
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary, text string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

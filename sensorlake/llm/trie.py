@@ -10,14 +10,14 @@ rounds grows with the logarithm of the tree's size, however deep it is.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.tables import table_keeper
+from sensorlake.llm.tables import TableKeeper
 from sensorlake.operators.windows import rank_in_group
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -94,7 +94,7 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     `nodes` has id, parent (null for a root) and the values. Ids are unique and may have any
     type that can be joined.
     """
-    keep = table_keeper(nodes.sparkSession, "subtrees")
+    keep = TableKeeper(nodes.sparkSession, "subtrees")
     # A node's value holds what was raked into it; `via` holds nodes spliced out between it and its parent.
     via = [f"via_{v}" for v in values]
     live = nodes.select("id", "parent", *values, *[F.lit(0).cast("long").alias(v) for v in via])
@@ -111,11 +111,11 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
         back = gone.join(below, "child", "left").select(
             "id", *[(F.col(v) + F.coalesce(f"of_{v}", F.lit(0))).alias(v) for v in values])
         known = keep(known.unionByName(back))
-    return known
+    return keep.last(known) if removed else known
 
 
 def _contract(live: DataFrame, values: list[str], via: list[str], turn: int,
-              keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+              keep: TableKeeper) -> tuple[DataFrame, DataFrame]:
     """One round: rake all leaves, then splice out nodes with one child between two others.
 
     Returns the remaining nodes, and the removed ones with the child their total still lacks.
@@ -164,7 +164,7 @@ def conversation_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> Da
     turns = turns.select("conv_id", "turn", "role", "text").filter("conv_id is not null")
     ids = turns.select("conv_id")
     ids = (ids.union(conv_ids.select("conv_id").filter("conv_id is not null")) if conv_ids is not None else ids).distinct()
-    keep = table_keeper(turns.sparkSession, "trie")
+    keep = TableKeeper(turns.sparkSession, "trie")
     begun = keep(beginnings(turns))
     nodes = begun.groupBy(*_NODE).agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.max("words").alias("words"),
