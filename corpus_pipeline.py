@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,19 @@ from sensorlake.llm import bpe, decontamination, jaccard, quality, repeats
 from sensorlake.llm.batches import unused_name
 from sensorlake.session import work_dir
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+BATCH_ROWS = 1_000  # rows that Spark hands to Python at once; whole texts make the default number too heavy
+
+
+def with_small_batches(stage: Stage) -> Stage:
+    """The stage, run with batches that suit whole texts."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling towards good labelled text draws."""
@@ -41,11 +57,11 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("select_quality", select_quality),
-    ("drop_near_copies", drop_near_copies),
-    ("cut_repeats", cut_repeats),
-    ("drop_leaks", drop_leaks),
-    ("tokenise", tokenise),
+    ("select_quality", with_small_batches(select_quality)),
+    ("drop_near_copies", with_small_batches(drop_near_copies)),
+    ("cut_repeats", with_small_batches(cut_repeats)),
+    ("drop_leaks", with_small_batches(drop_leaks)),
+    ("tokenise", with_small_batches(tokenise)),
 ]
 
 
