@@ -8,7 +8,7 @@ topic is. Aggregations then combine map-side before their (small) shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake import config
@@ -177,3 +177,36 @@ def split_continuity(messages: DataFrame) -> DataFrame:
             .select("recording", F.col("file").alias("prev_file"), "next_file",
                     F.col("end_ns").alias("prev_end_ns"), "next_start_ns",
                     (F.col("next_start_ns") - F.col("end_ns")).alias("gap_ns")))
+
+
+def component_faults(messages: DataFrame, topic: str = "/diagnostics") -> DataFrame:
+    """Every period in which a component kept reporting a level above 0, per recording.
+
+    Payloads are JSON texts with a list `status` of reports (name, level, message). Anything else
+    on the topic is skipped, as are reports without a text name or an integer level. Reports of one
+    component at the same time count as one, of the highest level. Repeated rows change nothing.
+    """
+    text = F.col("payload").cast("string")
+    parsed = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
+
+    def field(name: str, kind: str) -> Column:
+        """A field of a report, if it has the JSON type that is asked for."""
+        value = F.try_variant_get("report", f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(value) == kind, F.try_variant_get("report", f"$.{name}", kind.lower()))
+
+    reports = (messages.filter(F.col("topic") == topic)
+               .select("recording", "log_time_ns", F.explode(F.try_variant_get(parsed, "$.status", "array<variant>")).alias("report"))
+               .select("recording", "log_time_ns", field("name", "STRING").alias("component"), field("level", "BIGINT").alias("level"),
+                       field("message", "STRING").alias("message"))
+               .filter("component is not null and level is not null"))
+    bad = F.col("level") > 0
+    times = (reports.groupBy("recording", "component", "log_time_ns")
+             .agg(F.max("level").alias("level"), F.collect_set(F.when(bad, F.col("message"))).alias("messages"))
+             .withColumn("fine_ns", F.when(~bad, F.col("log_time_ns"))))
+    # Reports above 0 belong together if the same fine report came last before them.
+    since = windows.prior_max(times, ["recording", "component"], "log_time_ns", "fine_ns", "since_ns", windows.FAULT_BLOCK_NS)
+    return (since.filter(bad).groupBy("recording", "component", "since_ns")
+            .agg(F.min("log_time_ns").alias("start_ns"), F.max("log_time_ns").alias("end_ns"),
+                 F.count(F.lit(1)).cast("int").alias("n_reports"), F.max("level").cast("int").alias("max_level"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("messages")))).alias("messages"))
+            .drop("since_ns"))

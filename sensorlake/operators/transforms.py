@@ -7,7 +7,7 @@ shuffle and no recursion depth limit beyond the number of edges in the file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake import config
@@ -155,3 +155,36 @@ def transform_tree_checks(transform_files: DataFrame, root: str = config.EXPORTS
                        repeated.alias("repeated_children"), roots.alias("roots"),
                        cycle.alias("has_cycle"), n_zero.cast("int").alias("n_zero_quat"),
                        n_non_unit.cast("int").alias("n_non_unit"))
+
+
+def calibration_drift(rigs: DataFrame) -> DataFrame:
+    """How each placed camera's mounting and lens values differ from the vehicle's previous sequence that has it.
+
+    Datasets named `<vehicle>_<YYYY_MM_DD-HH_MM_SS>` count. A vehicle's sequences stand in the order
+    of that time and of their numbers. Cameras without an earlier calibration have no row.
+    """
+    name = r"(?s)^(.+)_(\d{4}_\d{2}_\d{2}-\d{2}_\d{2}_\d{2})$"
+    number = F.coalesce(F.regexp_extract("sequence", r"_([0-9]+)$", 1).try_cast("decimal(38,0)"),
+                        F.lit(config.SEQUENCE_NUMBERLESS_RANK))
+    k = F.col("intrinsic_matrix")
+    placed = (rigs.filter("status = 'ok'").filter(F.col("dataset").rlike(name))
+              .select("dataset", "sequence", "camera", F.regexp_extract("dataset", name, 1).alias("vehicle"),
+                      F.regexp_extract("dataset", name, 2).alias("began"), number.alias("number"),
+                      F.array("x", "y", "z").alias("place"), F.array("qx", "qy", "qz", "qw").alias("turn"),
+                      k[0][0].alias("fx"), k[1][1].alias("fy"), k[0][2].alias("cx"), k[1][2].alias("cy")))
+    in_order = Window.partitionBy("vehicle", "camera").orderBy("began", "number", "sequence")
+    both = placed.withColumn("prev", F.lag(F.struct("dataset", "sequence", "place", "turn", "fx", "fy", "cx", "cy")).over(in_order))
+
+    def length(v: Column) -> Column:
+        return F.sqrt(F.aggregate(v, F.lit(0.0), lambda total, x: total + x * x))
+
+    # Opposite quaternions are the same turn. This form of the angle keeps its digits for small turns.
+    apart = length(F.zip_with("turn", "prev.turn", lambda a, b: a - b))
+    across = length(F.zip_with("turn", "prev.turn", lambda a, b: a + b))
+    turned = 4 * F.degrees(F.atan2(F.least(apart, across), F.greatest(apart, across)))
+    return both.filter("prev is not null").select(
+        "vehicle", "camera", "dataset", "sequence", F.col("prev.dataset").alias("prev_dataset"),
+        F.col("prev.sequence").alias("prev_sequence"),
+        F.round(length(F.zip_with("place", "prev.place", lambda a, b: a - b)), 4).alias("moved_m"),
+        F.round(turned, 4).alias("turned_deg"),
+        *[(F.col(c) - F.col(f"prev.{c}")).alias(f"{c}_change") for c in ("fx", "fy", "cx", "cy")])

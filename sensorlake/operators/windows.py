@@ -18,6 +18,8 @@ from sensorlake.functions import text
 TIME_BLOCK_NS = 10_000_000_000
 # Default block width for write-order work: this many ordinals.
 ORDINAL_BLOCK = 100_000
+# Block width for reports that come about once a second: an hour of log time.
+FAULT_BLOCK_NS = 3_600_000_000_000
 
 
 def block_of(value: Column | str, width: int) -> Column:

@@ -125,3 +125,8 @@ def recording_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.recording_lifecycle(
         recording_completeness(spark, tables_dir), listing.scan_recording_manifests(t.manifests),
         exports.sequences(t.export_manifests), t.label_registry, transfers.backup_coverage(t.log_files, t.transfers))
+
+
+def component_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a vehicle component reported a fault."""
+    return msg.component_faults(Tables(spark, tables_dir).messages)

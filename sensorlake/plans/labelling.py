@@ -252,3 +252,8 @@ def accepted_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sequences ready for a labelling sample."""
     return ExportTree(spark, tables_dir).accepted.select("dataset", "sequence").withColumn(
         "accepted", F.lit(True))
+
+
+def calibration_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where a camera's mounting or lens values changed from one sequence of a vehicle to the next."""
+    return tfm.calibration_drift(ExportTree(spark, tables_dir).rigs)
