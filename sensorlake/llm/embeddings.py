@@ -33,6 +33,8 @@ def rotation(dims: int) -> np.ndarray:
 
 def unit_rows(vectors: Iterable[bytes]) -> np.ndarray:
     x = np.stack([np.frombuffer(v, "<f8") for v in vectors])
+    # Powers of two change no digit, and keep the squares of very large and very small numbers in range.
+    x = np.ldexp(x, -np.frexp(np.abs(x).max(axis=1, keepdims=True))[1])
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 

@@ -148,3 +148,11 @@ def test_profiles_of_any_size():
     sets = [np.arange(n, dtype=np.uint64) << np.uint64(50) for n in (0, 5, 16_000, 20_000)]
     counts = jaccard.profile_counts(pa.array([jaccard.set_profile(s) for s in sets]))
     assert counts.sum(axis=1).tolist() == [0, 5, 16_000, 20_000]
+
+
+def test_links_of_very_large_and_very_small_vectors(spark):
+    rows = [(1, [1e200, 2e200, 0.0], 5), (2, [1e-200, 2e-200, 0.0], 5), (3, [1.0, 2.0, 0.0], 5), (4, [2.0, -1.0, 0.0], 5),
+            (5, [1e308, -5e307, 5e-324], 5)]
+    got = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.98)
+    assert {tuple(r) for r in got.collect()} == {(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 1, 4, True),
+                                                 (5, 1, 4, False)}
