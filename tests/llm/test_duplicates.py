@@ -156,3 +156,20 @@ def test_links_of_very_large_and_very_small_vectors(spark):
     got = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.98)
     assert {tuple(r) for r in got.collect()} == {(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 1, 4, True),
                                                  (5, 1, 4, False)}
+
+
+def test_vectors_are_placed_few_times_and_meet_fewer_than_all_others(spark):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.standard_normal((3000, 64))
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    near = 0.98 * x + (1 - 0.98 ** 2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    budget = 0.04 * 1.001
+    here, there = (embeddings.touched_cells(v, budget, embeddings.BLOCKS) for v in (x, near))
+    assert (here & there).any(axis=1).all()
+    vectors = spark.createDataFrame([(i, "a", v.tobytes()) for i, v in enumerate(x)], "id long, label string, vector binary")
+    placed = embeddings.spread(vectors, "<f8", budget, embeddings.BLOCKS, True)
+    sizes = [r["count"] for r in placed.groupBy("label", "size", "cell").count().collect()]
+    assert sum(sizes) < 9 * len(x)
+    assert sum(n * (n - 1) for n in sizes) < 0.6 * len(x) * (len(x) - 1)
