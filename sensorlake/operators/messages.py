topic_rates: prepare the gaps between messages once

Symptom: topic_rates shuffled 150 MB and read back 269 MB for 0.08 GB of messages.
Evidence: Ranking the gaps runs as a job of its own. Counts, spans and the choice of the median were then worked out from the messages again, with every shuffle repeated, and each ranked gap was shuffled once more to find its topic's message count.
Fix: The first message of a topic is ranked too, and the ranking also gives the group size. One aggregation over the ranked gaps then yields count, span and median. Ordinals are no longer carried past the removal of copies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 886 -> 609 s, shuffle 2.08 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.09 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 210 MB; at 6 GB of input CPU 3444 -> 1740 s, shuffle 14.74 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.53 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 841 -> 807 MB; with hot keys, at 1 GB of input CPU 840 -> 534 s, shuffle 2.08 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.09 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 336 -> 210 MB.

@@ -55,25 +55,23 @@ def log_durations(messages: DataFrame, listed_logs: DataFrame) -> DataFrame:
 
 def topic_rates(messages: DataFrame) -> DataFrame:
     """Rate and median gap between consecutive messages of each (file, topic)."""
-    m = distinct_messages(messages, "topic", "log_time_ns")
-    gaps = windows.previous_in_group(m, ["file", "topic"], ["log_time_ns", "ordinal"],
-                                     ["log_time_ns"])
+    # Copies are gone after this step, and gaps need only the times, so ordinals are not passed on.
+    m = distinct_messages(messages, "topic", "log_time_ns").drop("ordinal")
+    gaps = windows.previous_in_group(m, ["file", "topic"], ["log_time_ns"], ["log_time_ns"])
     gaps = gaps.withColumn("gap", F.col("log_time_ns") - F.col("prev_log_time_ns"))
-    per = gaps.groupBy("file", "topic").agg(
+    # The first message of a topic has no gap and ranks before all gaps, so among n messages the
+    # lower median gap has rank floor(n / 2) + 1. The gaps of a topic add up to its time span.
+    ranked = windows.rank_in_group(gaps.select("file", "topic", "gap", "log_time_ns"),
+                                   ["file", "topic"], ["gap", "log_time_ns"], size="n")
+    middle = F.col("rank") == F.floor(F.col("n") / 2) + 1
+    per = ranked.groupBy("file", "topic").agg(
         F.count(F.lit(1)).alias("n_messages"),
-        (F.max("log_time_ns") - F.min("log_time_ns")).alias("span_ns"))
-    # lower median: the gap of rank ceil(g/2) among the g = n - 1 gaps, found by exact ranks
-    ranked = windows.rank_in_group(gaps.filter(F.col("gap").isNotNull()).select("file", "topic", "gap", "ordinal"),
-                                   ["file", "topic"], ["gap", "ordinal"])
-    medians = (ranked.join(per.select("file", "topic", "n_messages"), ["file", "topic"])
-               .filter(F.col("rank") == F.floor(F.col("n_messages") / 2))
-               .select("file", "topic", F.col("gap").alias("median_gap_ns")))
-    return (per.join(medians, ["file", "topic"], "left")
-            .select("file", "topic", "n_messages", "span_ns",
-                    F.when(F.col("span_ns") != 0,
-                           (F.col("n_messages") - 1).cast("double") / (F.col("span_ns") / F.lit(1e9)))
-                    .alias("rate_hz"),
-                    F.col("median_gap_ns").cast("long").alias("median_gap_ns")))
+        F.coalesce(F.sum("gap"), F.lit(0)).alias("span_ns"),
+        F.max(F.when(middle, F.col("gap"))).alias("median_gap_ns"))
+    return per.select("file", "topic", "n_messages", "span_ns",
+                      F.when(F.col("span_ns") != 0,
+                             (F.col("n_messages") - 1).cast("double") / (F.col("span_ns") / F.lit(1e9)))
+                      .alias("rate_hz"), "median_gap_ns")
 
 
 def late_messages(messages: DataFrame) -> DataFrame:

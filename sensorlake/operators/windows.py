@@ -112,13 +112,15 @@ def global_position(df: DataFrame, order: Sequence[str], out: str = "pos") -> Da
             .drop("_id", "_part", "_first", "_off"))
 
 
-def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "rank") -> DataFrame:
+def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "rank",
+                  size: str | None = None) -> DataFrame:
     """1-based rank of each row within `keys` by `order` (unique within a group), skew-proof.
 
     Rows are globally sorted by (keys, order), which range-partitions even one huge group
     across many tasks, stamped with a partition-ordered id and checkpointed. A row's rank
     is the number of its group's rows in earlier partitions (from a small per-group,
-    per-partition count table) plus its offset inside its own partition.
+    per-partition count table) plus its offset inside its own partition. With `size`, each
+    row also gets the number of its group's rows, from the same table.
     """
     from sensorlake.session import checkpoint_dir
 
@@ -128,9 +130,10 @@ def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], out:
                .withColumn("_part", F.shiftright("_id", 33)).checkpoint(eager=True))
     pieces = stamped.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = [F.sum("_n").over(Window.partitionBy(*keys)).alias(size)] if size else []
     # Group keys are renamed on the offset side and matched null-safely, so a null key ranks too.
     offsets = pieces.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_part").alias("_p"),
-                            "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+                            "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"), *sizes)
     on = [stamped[k].eqNullSafe(offsets[f"_k{i}"]) for i, k in enumerate(keys)] + [stamped["_part"] == offsets["_p"]]
     return (stamped.join(offsets, on)
             .withColumn(out, (F.col("_id") - F.col("_first") + F.col("_off") + 1).cast("long"))

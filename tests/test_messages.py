@@ -1,4 +1,4 @@
-"""Duplicate-copy detection on small hand-built message rows, against a plain-Python count."""
+"""Message statistics on small hand-built message rows."""
 
 from __future__ import annotations
 
@@ -48,3 +48,23 @@ def test_duplicate_messages_many_copies_of_one_key(spark):
     df = spark.createDataFrame(rows, SCHEMA).repartition(16)
     got = msg_ops.duplicate_messages(df).collect()
     assert [(r["n_copies"], r["identical"]) for r in got] == [(5001, False)]
+
+
+def test_topic_rates_of_odd_rows(spark):
+    # Made-up rows (file, ordinal, topic, log time): copies, equal times, blocks 10 s wide, missing values.
+    second = 1_000_000_000
+    rows = [("a", 0, "/t", 9 * second), ("a", 1, "/t", 11 * second), ("a", 1, "/t", 11 * second),
+            ("a", 2, "/t", 45 * second), ("a", 3, "/t", 10 * second), ("a", 4, "/once", 5),
+            ("b", 0, "/t", 7), ("b", 1, "/t", 7), ("b", None, "/t", second + 7), ("b", None, "/t", second + 7),
+            ("c", 0, "/t", -3), ("c", 1, "/t", None), (None, 0, "/t", 1), ("c", 2, None, 1)]
+    df = spark.createDataFrame(rows, "file string, ordinal long, topic string, log_time_ns long")
+    got = {tuple(r) for r in msg_ops.topic_rates(df).collect()}
+    assert got == {("a", "/t", 4, 36 * second, 3 / 36, second), ("a", "/once", 1, 0, None, None),
+                   ("b", "/t", 3, second, 2.0, 0), ("c", "/t", 1, 0, None, None)}
+    assert msg_ops.topic_rates(df.limit(0)).collect() == []
+
+
+def test_topic_rates_prepare_the_gaps_once(spark, sf001):
+    """Counts, spans and medians all come from the ranked gaps, so the table is not read again for them."""
+    rates = msg_ops.topic_rates(spark.read.parquet(f"{sf001}/messages.parquet"))
+    assert "parquet" not in rates._jdf.queryExecution().executedPlan().toString()
