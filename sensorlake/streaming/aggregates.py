stream_topic_stats: send bitmaps of seen messages instead of the messages

Symptom: stream_topic_stats shuffled 35 MB for 0.08 GB of messages, and its state kept one key for every message.
Evidence: Copies were dropped by (file, ordinal) before counting, so every message went through a shuffle and into the state store, and its topic's count through a second shuffle.
Fix: Spark's bitmap functions mark the ordinals seen per file, topic and block of 32,768 ordinals. Tasks combine these before the only shuffle of a batch, and a copy sets a bit that is already set. The sink now holds the changed blocks of each batch, which are summed up per topic at the end. Streams with a checkpoint of the former state need a new checkpoint and sink.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 436 -> 298 s, shuffle 0.78 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 103 -> 201 MB; at 6 GB of input CPU 1289 -> 574 s, shuffle 4.52 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.59 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 143 -> 268 MB; with hot keys, at 1 GB of input CPU 480 -> 304 s, shuffle 0.78 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 103 -> 201 MB.

@@ -1,8 +1,8 @@
 """Continuously maintained reports over streamed messages and transfers.
 
 Both keep their state in Spark's checkpointed state store, so a restart neither counts
-a row twice nor loses one. Arrival order is free: copies are dropped by key, and the
-first-seen type is a min-by over (log time, ordinal), which a late row can still lower.
+a row twice nor loses one. Arrival order is free: copies count once, and the first-seen
+type is a min-by over (log time, ordinal), which a late row can still lower.
 """
 
 from __future__ import annotations
@@ -10,13 +10,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.operators import windows
+
+# Bits in a bitmap of Spark's bitmap functions.
+BITMAP_BITS = 32_768
+
 
 def topic_stats_stream(messages: DataFrame) -> DataFrame:
-    """Running (file, topic) message counts and first-seen types; use update output mode."""
-    m = messages.select("file", "ordinal", "topic", "msg_type", "log_time_ns").dropDuplicates(["file", "ordinal"])
-    return m.groupBy("file", "topic").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.min_by("msg_type", F.struct("log_time_ns", "ordinal")).alias("first_type"))
+    """Running state of every (file, topic) by blocks of ordinals; use update output mode.
+
+    A message sets the bit of its ordinal in its block's bitmap, so a copy changes nothing, in
+    whatever batch it comes. Tasks send one row per block, not one per message.
+    """
+    m = messages.select("file", "topic", windows.block_of("ordinal", BITMAP_BITS).alias("block"),
+                        "ordinal", "msg_type", "log_time_ns")
+    # A missing ordinal has a block of its own, with one bit.
+    bit = F.coalesce(F.pmod("ordinal", F.lit(BITMAP_BITS)), F.lit(0))
+    seen = F.struct("log_time_ns", "ordinal")
+    return m.groupBy("file", "topic", "block").agg(
+        F.bitmap_count(F.bitmap_construct_agg(bit)).alias("n_messages"),
+        F.min_by("msg_type", seen).alias("first_type"),
+        F.min(seen).alias("first_seen"))
+
+
+def topic_stats(blocks: DataFrame) -> DataFrame:
+    """Message counts and first-seen types per (file, topic), from the latest state of its blocks."""
+    return blocks.groupBy("file", "topic").agg(
+        F.sum("n_messages").alias("n_messages"), F.min_by("first_type", "first_seen").alias("first_type"))
 
 
 def transfer_files_stream(transfers: DataFrame) -> DataFrame:
