late_messages: drop copies from the late messages only

Symptom: late_messages shuffled 62 MB for 0.08 GB of messages.
Evidence: All messages were shuffled by (file, ordinal) to drop copies, once for the comparison and once for the maxima of the blocks, and then again by block of ordinals.
Fix: Copies change no maximum, so messages go straight to their blocks, and copies are dropped from the late messages that are found there. Messages with equal ordinals are not compared with each other.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 279 -> 169 s, shuffle 0.70 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 953 -> 386 s, shuffle 4.25 -> 1.59 GB, spill 0.90 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 705 -> 472 MB; with hot keys, at 1 GB of input CPU 303 -> 169 s, shuffle 0.70 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -76,11 +76,13 @@ def topic_rates(messages: DataFrame) -> DataFrame:
 
 def late_messages(messages: DataFrame) -> DataFrame:
     """Messages logged after a later-stamped message with a smaller ordinal in the same file."""
-    m = distinct_messages(messages, "topic", "log_time_ns")
+    m = messages.select("file", "ordinal", "topic", "log_time_ns")
     prior = windows.prior_max(m, ["file"], "ordinal", "log_time_ns", out="prior_max")
-    return (prior.filter(F.col("prior_max") > F.col("log_time_ns"))
-            .select("file", "ordinal", "topic", "log_time_ns",
-                    (F.col("prior_max") - F.col("log_time_ns")).alias("lateness_ns")))
+    # Copies change no maximum, so it is enough to drop them from the late messages. These are dealt
+    # out first, or the tasks that hold sorted blocks would need memory for a second sort.
+    late = prior.filter(F.col("prior_max") > F.col("log_time_ns")).repartition("file", "ordinal")
+    return distinct_messages(late, "topic", "log_time_ns", "prior_max").select(
+        "file", "ordinal", "topic", "log_time_ns", (F.col("prior_max") - F.col("log_time_ns")).alias("lateness_ns"))
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:

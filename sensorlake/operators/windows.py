@@ -50,10 +50,13 @@ def position_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def prior_max(df: DataFrame, keys: Sequence[str], order: str, value: str,
               out: str = "prior_max", block_width: int = ORDINAL_BLOCK) -> DataFrame:
-    """Largest `value` among rows of the same group with a smaller `order` (null if none)."""
+    """Largest `value` among rows of the same group with a smaller `order` (null if none).
+
+    Several rows may have the same `order`; they don't count for each other.
+    """
     keys = list(keys)
     blocked = df.withColumn("_blk", block_of(order, block_width))
-    within = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(
+    within = Window.partitionBy(*keys, "_blk").orderBy(order).rangeBetween(
         Window.unboundedPreceding, -1)
     running = blocked.withColumn("_in", F.max(value).over(within))
     block_max = blocked.groupBy(*keys, "_blk").agg(F.max(value).alias("_bmax"))

@@ -68,3 +68,21 @@ def test_topic_rates_prepare_the_gaps_once(spark, sf001):
     """Counts, spans and medians all come from the ranked gaps, so the table is not read again for them."""
     rates = msg_ops.topic_rates(spark.read.parquet(f"{sf001}/messages.parquet"))
     assert "parquet" not in rates._jdf.queryExecution().executedPlan().toString()
+
+
+def test_late_messages_of_odd_rows(spark):
+    # Made-up rows (file, ordinal, topic, log time): copies, a block's edge, missing values.
+    rows = [("a", 0, "/t", 50), ("a", 1, "/u", 40), ("a", 1, "/u", 40), ("a", 1, "/u", 40), ("a", 2, "/t", 50),
+            ("a", 100_000, "/t", 49), ("a", 100_001, None, 60), ("a", 100_002, None, 51), ("a", 250_000, "/t", 60),
+            ("b", 3, "/t", 1), ("b", 2, "/t", 2), ("b", 2, "/t", 2), ("b", 4, "/t", None), ("b", None, "/t", 0),
+            (None, 0, "/t", 9), (None, 1, "/t", 8)]
+    df = spark.createDataFrame(rows, "file string, ordinal long, topic string, log_time_ns long").repartition(4)
+    assert sorted(tuple(r) for r in msg_ops.late_messages(df).collect()) == [
+        ("a", 1, "/u", 40, 10), ("a", 100_000, "/t", 49, 1), ("a", 100_002, None, 51, 9), ("b", 3, "/t", 1, 1)]
+    assert msg_ops.late_messages(df.limit(0)).collect() == []
+
+
+def test_only_late_messages_are_searched_for_copies(spark, sf001):
+    late = msg_ops.late_messages(spark.read.parquet(f"{sf001}/messages.parquet"))
+    above, below = late._jdf.queryExecution().executedPlan().toString().split("Window", 1)
+    assert "first(" in above and "first(" not in below

@@ -36,6 +36,13 @@ def test_prior_max(msgs, width):
     assert got.count() == want.count()
 
 
+def test_prior_max_of_equal_orders(spark):
+    df = spark.createDataFrame([(1, 5), (1, 9), (2, 7), (2, 3), (3, 1)], "o long, v long").withColumn("g", F.lit("g"))
+    for width in (1, 2, 100):
+        got = windows.prior_max(df, ["g"], "o", "v", out="m", block_width=width)
+        assert {(r["v"], r["m"]) for r in got.collect()} == {(5, None), (9, None), (7, 9), (3, 9), (1, 9)}
+
+
 @pytest.mark.parametrize("width", [1_000_000, 50_000_000])
 def test_previous_in_group(msgs, width):
     got = windows.previous_in_group(msgs, ["file", "topic"], ["log_time_ns", "ordinal"], ["log_time_ns", "ordinal"],
