topic_rates: take counts and spans from the ranking's own table

Symptom: The largest tasks of topic_rates held 75 MB, in steps that sort rows only to aggregate them.
Evidence: The last row of each time block was found by comparing structs, for which Spark sorts all rows first. Counts and spans were aggregated in the tasks that join the ranks, beside that join's sorted rows.
Fix: Blocks compare a plain number where the order has one column. The ranking sums up counts and gaps per topic in the small table it builds anyway, so the row with the median already has all results and the last aggregation is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 886 -> 609 s, shuffle 2.08 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.09 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 210 MB; at 6 GB of input CPU 3444 -> 1740 s, shuffle 14.74 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.53 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 841 -> 807 MB; with hot keys, at 1 GB of input CPU 840 -> 534 s, shuffle 2.08 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.09 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 336 -> 210 MB.

@@ -59,19 +59,16 @@ def topic_rates(messages: DataFrame) -> DataFrame:
     m = distinct_messages(messages, "topic", "log_time_ns").drop("ordinal")
     gaps = windows.previous_in_group(m, ["file", "topic"], ["log_time_ns"], ["log_time_ns"])
     gaps = gaps.withColumn("gap", F.col("log_time_ns") - F.col("prev_log_time_ns"))
-    # The first message of a topic has no gap and ranks before all gaps, so among n messages the
-    # lower median gap has rank floor(n / 2) + 1. The gaps of a topic add up to its time span.
-    ranked = windows.rank_in_group(gaps.select("file", "topic", "gap", "log_time_ns"),
-                                   ["file", "topic"], ["gap", "log_time_ns"], size="n")
-    middle = F.col("rank") == F.floor(F.col("n") / 2) + 1
-    per = ranked.groupBy("file", "topic").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.coalesce(F.sum("gap"), F.lit(0)).alias("span_ns"),
-        F.max(F.when(middle, F.col("gap"))).alias("median_gap_ns"))
-    return per.select("file", "topic", "n_messages", "span_ns",
-                      F.when(F.col("span_ns") != 0,
-                             (F.col("n_messages") - 1).cast("double") / (F.col("span_ns") / F.lit(1e9)))
-                      .alias("rate_hz"), "median_gap_ns")
+    # The gaps of a topic add up to its time span. Its first message has no gap and ranks before
+    # all gaps, so among n messages the lower median gap has rank floor(n / 2) + 1.
+    ranked = windows.rank_in_group(
+        gaps.select("file", "topic", "gap", "log_time_ns"), ["file", "topic"], ["gap", "log_time_ns"],
+        sums={"n_messages": F.lit(1), "span_ns": F.coalesce("gap", F.lit(0))})
+    return (ranked.filter(F.col("rank") == F.floor(F.col("n_messages") / 2) + 1)
+            .select("file", "topic", "n_messages", "span_ns",
+                    F.when(F.col("span_ns") != 0,
+                           (F.col("n_messages") - 1).cast("double") / (F.col("span_ns") / F.lit(1e9)))
+                    .alias("rate_hz"), F.col("gap").alias("median_gap_ns")))
 
 
 def late_messages(messages: DataFrame) -> DataFrame:

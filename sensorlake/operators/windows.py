@@ -83,7 +83,9 @@ def previous_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for f in fields:
         lagged = lagged.withColumn(prefix + f, F.lag(f).over(w))
     lagged = lagged.withColumn("_first", F.row_number().over(w) == 1)
-    last_row = F.max(F.struct(*[F.col(c) for c in order], *[F.col(f).alias("f_" + f) for f in fields]))
+    # With a plain number to compare, and not a struct, Spark aggregates without sorting the rows.
+    latest = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    last_row = F.struct(*[F.max_by(f, latest).alias("f_" + f) for f in fields])
     tails = blocked.groupBy(*keys, "_blk").agg(last_row.alias("_tail"))
     earlier = Window.partitionBy(*keys).orderBy("_blk")
     carried = tails.select(*keys, "_blk", F.lag("_tail").over(earlier).alias("_ptail"))
@@ -116,14 +118,14 @@ def global_position(df: DataFrame, order: Sequence[str], out: str = "pos") -> Da
 
 
 def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "rank",
-                  size: str | None = None) -> DataFrame:
+                  sums: dict[str, Column] | None = None) -> DataFrame:
     """1-based rank of each row within `keys` by `order` (unique within a group), skew-proof.
 
     Rows are globally sorted by (keys, order), which range-partitions even one huge group
     across many tasks, stamped with a partition-ordered id and checkpointed. A row's rank
     is the number of its group's rows in earlier partitions (from a small per-group,
-    per-partition count table) plus its offset inside its own partition. With `size`, each
-    row also gets the number of its group's rows, from the same table.
+    per-partition count table) plus its offset inside its own partition. The same table
+    gives each row the `sums` over its group, by name.
     """
     from sensorlake.session import checkpoint_dir
 
@@ -131,12 +133,14 @@ def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], out:
     checkpoint_dir(df.sparkSession)
     stamped = (df.orderBy(*keys, *order).withColumn("_id", F.monotonically_increasing_id())
                .withColumn("_part", F.shiftright("_id", 33)).checkpoint(eager=True))
-    pieces = stamped.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    sums = sums or {}
+    pieces = stamped.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"),
+                                                 *[F.sum(value).alias(name) for name, value in sums.items()])
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = [F.sum("_n").over(Window.partitionBy(*keys)).alias(size)] if size else []
     # Group keys are renamed on the offset side and matched null-safely, so a null key ranks too.
     offsets = pieces.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_part").alias("_p"),
-                            "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"), *sizes)
+                            "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
+                            *[F.sum(name).over(Window.partitionBy(*keys)).alias(name) for name in sums])
     on = [stamped[k].eqNullSafe(offsets[f"_k{i}"]) for i, k in enumerate(keys)] + [stamped["_part"] == offsets["_p"]]
     return (stamped.join(offsets, on)
             .withColumn(out, (F.col("_id") - F.col("_first") + F.col("_off") + 1).cast("long"))

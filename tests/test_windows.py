@@ -67,8 +67,8 @@ def test_rank_in_group_null_and_large_groups(spark):
     # Made-up rows: one group holding most rows, a null group and a one-row group.
     rows = ([("big", i % 7, i) for i in range(3000)] + [(None, 1, i) for i in range(5)] + [("one", 0, 0)])
     df = spark.createDataFrame(rows, "g string, t int, id int").repartition(8)
-    ranked = windows.rank_in_group(df, ["g"], ["t", "id"], size="n").collect()
-    assert {(r["g"], r["n"]) for r in ranked} == {("big", 3000), (None, 5), ("one", 1)}
+    ranked = windows.rank_in_group(df, ["g"], ["t", "id"], sums={"n": F.lit(1), "ids": F.col("id")}).collect()
+    assert {(r["g"], r["n"], r["ids"]) for r in ranked} == {("big", 3000, 4_498_500), (None, 5, 10), ("one", 1, 0)}
     got = {(r["g"], r["id"]): r["rank"] for r in ranked}
     want = {}
     for g in {r[0] for r in rows}:
